@@ -17,31 +17,30 @@ def filter_valid_codes(conformed: DataFrame) -> DataFrame:
     return conformed.where(F.col("valid_code"))
 
 
-def drop_duplicate_rows(valid: DataFrame) -> DataFrame:
+def drop_duplicate_rows(valid: DataFrame, compared: list[str]) -> DataFrame:
     """Keep, per file, the first of each group of records equal in every column.
 
     Columns compare by their inferred type: numbers as numbers (7, 7.0 and 007
     are equal), booleans as truth values, text exactly, null equal to null; this
-    is equality of the typed text in ``canon``.  Records of different files never
-    match.  A grouping with map-side partial aggregation, so a file with many
-    copies of one row is combined before the shuffle.  copies counts the group.
+    is equality of the typed-text columns ``compared``.  Records of different
+    files never match.  A grouping with map-side partial aggregation, so a file
+    with many copies of one row is combined before the shuffle.  copies counts
+    the group; the other columns are taken from the first record.
     """
-    return (valid.groupBy("source_file", "family", "canon")
-            .agg(F.min("record_no").alias("record_no"), F.count(F.lit(1)).alias("copies")))
+    keep = [c for c in valid.columns if c not in ("source_file", "family", "record_no", *compared)]
+    return (valid.groupBy("source_file", "family", *compared)
+            .agg(F.min(F.struct("record_no", *keep)).alias("_first"), F.count(F.lit(1)).alias("copies"))
+            .select("source_file", "family", *compared, "_first.*", "copies"))
 
 
-def has_null(values) -> F.Column:
-    return F.exists(values, lambda v: v.isNull())
-
-
-def drop_null_rows(kept: DataFrame, values: str = "canon") -> DataFrame:
+def drop_null_rows(kept: DataFrame, flag: str = "incomplete") -> DataFrame:
     """Drop records with a missing value in any column, padding included."""
-    return kept.where(~has_null(F.col(values)))
+    return kept.where(~F.col(flag))
 
 
-def clean_rows(valid: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def clean_rows(valid: DataFrame, compared: list[str], run_ts: dt.datetime) -> DataFrame:
     """Drop repeats, then incomplete rows, and stamp survivors with the run time."""
-    return (drop_null_rows(drop_duplicate_rows(valid))
+    return (drop_null_rows(drop_duplicate_rows(valid, compared))
             .withColumn("processing_ts", F.lit(run_ts).cast("timestamp")))
 
 

@@ -143,34 +143,73 @@ def typed_text(v, t):
 def data_records(parsed: ParsedFiles, profile: DataFrame) -> DataFrame:
     """Data records of readable files, padded to the header width.
 
-    Columns: source_file, record_no, header, raw (field texts, tokens kept),
-    fields (missing-value tokens as null), width, plus the file's decisions.
+    Columns: source_file, record_no, header, raw (field texts, tokens kept,
+    padded with nulls), width, plus the file's decisions.
     """
     files = profile.where(F.col("readable")).select(
         "source_file", "header", "header_width", "family", "header_check", "types",
         "early_status", "code_pos")
     pad = F.array_repeat(F.lit(None).cast("string"),
                          F.greatest(F.col("header_width") - F.col("width"), F.lit(0)))
-    return (parsed.records.where(F.col("rec_index") > 1)
-            .join(files, "source_file")
+    return (parsed.records.where(F.col("rec_index") > 1).join(files, "source_file")
             .select("source_file", (F.col("rec_index") - 1).alias("record_no"), "header",
                     F.concat("raw", pad).alias("raw"), "width", "header_width", "family",
-                    "header_check", "types", "early_status", "code_pos")
-            .withColumn("fields", F.transform("raw", null_if_token)))
+                    "header_check", "types", "early_status", "code_pos"))
+
+
+def with_null_tokens(records: DataFrame) -> DataFrame:
+    """Add ``fields``: the raw fields with missing-value tokens as null."""
+    return records.withColumn("fields", F.transform("raw", null_if_token))
+
+
+def field(i: int) -> str:
+    """Name of the i-th (1-based) field column of a conformed record."""
+    return f"f{i}"
+
+
+def typed(i: int) -> str:
+    """Name of the i-th typed-text column of a conformed record."""
+    return f"c{i}"
 
 
 def conformed_records(records: DataFrame, registry: Registry) -> DataFrame:
     """Records of accepted files under their family's names, typed per file.
 
-    Adds production_code (the value at the registry's code position, as read),
-    valid_code, and canon: each field as typed text, the form in which repeats
-    are compared and values are staged.
+    An accepted file has its family's width, so fields become the columns f1..fW
+    (W the widest family; missing-value tokens as null) and c1..cW (typed text:
+    the form in which repeats are compared and values are staged).  Plain
+    columns keep every step in generated code.  Adds production_code (the value
+    at the family's code position, as read), valid_code, and incomplete (a
+    missing value in any of the family's columns).
     """
-    code_at = F.lit(None).cast("int")
-    for fam in registry.families:
-        code_at = F.when(F.col("family") == fam, F.lit(registry.code_position(fam))).otherwise(code_at)
+    width = max(len(h) for h in registry.headers.values())
     accepted = records.where(F.col("header_check").isin("match", "renamed"))
-    return (accepted
-            .withColumn("production_code", F.element_at("fields", code_at))
+    cols = []
+    for i in range(1, width + 1):
+        cols.append(null_if_token(F.get("raw", i - 1)).alias(field(i)))
+    out = accepted.select("source_file", "record_no", "family", "raw", "types", *cols)
+    out = out.select("source_file", "record_no", "family", "raw",
+                     *[field(i) for i in range(1, width + 1)],
+                     *[typed_text(F.col(field(i)), F.get("types", i - 1)).alias(typed(i))
+                       for i in range(1, width + 1)])
+    code = F.lit(None).cast("string")
+    incomplete = F.lit(None).cast("boolean")
+    for fam in registry.families:
+        code = F.when(F.col("family") == fam, F.col(field(registry.code_position(fam)))).otherwise(code)
+        missing = F.lit(False)
+        for i in range(1, len(registry.headers[fam]) + 1):
+            missing = missing | F.col(typed(i)).isNull()
+        incomplete = F.when(F.col("family") == fam, missing).otherwise(incomplete)
+    return (out.withColumn("production_code", code)
             .withColumn("valid_code", is_valid_code(F.col("production_code")))
-            .withColumn("canon", F.transform("fields", lambda v, i: typed_text(v, F.element_at("types", i + 1)))))
+            .withColumn("incomplete", incomplete))
+
+
+def family_fields(registry: Registry, prefix: str = "f") -> F.Column:
+    """The record's fields (or typed texts) as an array of its family's width."""
+    width = max(len(h) for h in registry.headers.values())
+    full = F.array(*[F.col(f"{prefix}{i}") for i in range(1, width + 1)])
+    n = F.lit(None).cast("int")
+    for fam in registry.families:
+        n = F.when(F.col("family") == fam, F.lit(len(registry.headers[fam]))).otherwise(n)
+    return F.slice(full, 1, n)

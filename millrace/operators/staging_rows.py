@@ -11,13 +11,13 @@ STAGED_COLUMNS = ["family", "stg_table", "source_file", *STAGING_TEXT_COLUMNS,
                   *STAGING_MEASURES, "processing_ts"]
 
 
-def family_value(registry: Registry, column: str, values: str = "canon") -> Column:
+def family_value(registry: Registry, column: str, prefix: str = "c") -> Column:
     """The value of a staging column for each row's family; null where it has none."""
     out = F.lit(None).cast("string")
     for fam in registry.families:
         pos = registry.position(fam, column)
         if pos is not None:
-            out = F.when(F.col("family") == fam, F.element_at(values, pos)).otherwise(out)
+            out = F.when(F.col("family") == fam, F.col(f"{prefix}{pos}")).otherwise(out)
     return out
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators import cleaning
-from millrace.operators.profile import conformed_records, data_records, file_profile
+from millrace.operators.joins import materialized
+from millrace.operators.profile import conformed_records, data_records, file_profile, typed
 from millrace.operators.staging_rows import STAGED_COLUMNS, with_staging_columns
 from millrace.registry import STAGING_MEASURES, Registry
 from millrace.sources.objects import list_csv_files, object_lines_of
@@ -51,11 +52,20 @@ class Ingest:
 
     @cached_property
     def parsed(self) -> ParsedFiles:
-        return parse_lines(object_lines_of(self.lines, self.listing), self.block_lines)
+        """Records and per-file line facts, materialised once for every branch."""
+        cached: list = []
+        p = parse_lines(object_lines_of(self.lines, self.listing), self.block_lines, keep=cached)
+        try:
+            return ParsedFiles(records=materialized(p.records, "records"),
+                               files=materialized(p.files, "file-lines"))
+        finally:
+            for df in cached:
+                df.unpersist()
 
     @cached_property
     def profile(self) -> DataFrame:
-        return file_profile(self.listing, self.parsed, self.registry)
+        """Per-file decisions, materialised once (one small row per listed file)."""
+        return materialized(file_profile(self.listing, self.parsed, self.registry), "file-profile")
 
     @cached_property
     def records(self) -> DataFrame:
@@ -66,15 +76,17 @@ class Ingest:
     def conformed(self) -> DataFrame:
         return conformed_records(self.records, self.registry)
 
+    @property
+    def compared(self) -> list[str]:
+        width = max(len(h) for h in self.registry.headers.values())
+        return [typed(i) for i in range(1, width + 1)]
+
     @cached_property
     def kept(self) -> DataFrame:
-        """First record of each group of repeats among valid records, with its code."""
-        code = F.lit(None).cast("string")
-        for fam in self.registry.families:
-            code = F.when(F.col("family") == fam,
-                          F.element_at("canon", self.registry.code_position(fam))).otherwise(code)
-        return (cleaning.drop_duplicate_rows(cleaning.filter_valid_codes(self.conformed))
-                .withColumn("production_code", code))
+        """First record of each group of repeats among valid records."""
+        valid = cleaning.filter_valid_codes(self.conformed).select(
+            "source_file", "family", "record_no", "production_code", "incomplete", *self.compared)
+        return cleaning.drop_duplicate_rows(valid, self.compared)
 
     @cached_property
     def cleaned(self) -> DataFrame:
@@ -148,8 +160,7 @@ class Ingest:
         """Every data record the run did not stage, with the reason."""
         report = report if report is not None else self.report()
         status = report.select("source_file", "status")
-        kept = self.kept.select("source_file", "record_no",
-                                cleaning.has_null(F.col("canon")).alias("incomplete"))
+        kept = self.kept.select("source_file", "record_no", "incomplete")
         flags = self.conformed.select("source_file", "record_no", "valid_code")
         recs = (self.records.select("source_file", "record_no", "raw")
                 .join(status, "source_file")

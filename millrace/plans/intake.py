@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import cleaning
+from millrace.operators.profile import family_fields, with_null_tokens
 from millrace.plans.ingest import Ingest
 from millrace.plans.jobs import run_ingest, run_promotion
 from millrace.registry import PROMOTIONS
@@ -53,7 +54,7 @@ def read_csv_records(spark: SparkSession, tables_dir: str, prefix: str = "raw/")
 
 def normalize_null_tokens(spark: SparkSession, tables_dir: str, prefix: str = "raw/") -> DataFrame:
     """Data fields with missing-value tokens turned into nulls, and the null count."""
-    return _ingest(spark, tables_dir, prefix).records.select(
+    return with_null_tokens(_ingest(spark, tables_dir, prefix).records).select(
         "source_file", "record_no", "fields",
         F.size(F.filter("fields", lambda v: v.isNull())).cast("int").alias("null_count"))
 
@@ -97,7 +98,7 @@ def conform_header(spark: SparkSession, tables_dir: str, prefix: str = "raw/") -
     names = F.broadcast(ing.registry.as_frame(spark).select("family", "expected"))
     return (ing.conformed.join(names, "family")
             .select("source_file", "record_no", "family", "expected",
-                    F.posexplode("fields").alias("pos0", "value"))
+                    F.posexplode(family_fields(ing.registry)).alias("pos0", "value"))
             .select("source_file", "record_no", (F.col("pos0") + 1).cast("int").alias("col_pos"),
                     "family", F.element_at("expected", F.col("pos0") + 1).alias("col_name"), "value"))
 
@@ -195,7 +196,7 @@ def null_rate_by_column(spark: SparkSession, tables_dir: str, prefix: str = "raw
     """How often each family column is missing in accepted files, before cleaning."""
     ing = _ingest(spark, tables_dir, prefix)
     names = F.broadcast(ing.registry.as_frame(spark).select("family", "expected"))
-    stats = (ing.conformed.select("family", F.posexplode("fields").alias("pos0", "v"))
+    stats = (ing.conformed.select("family", F.posexplode(family_fields(ing.registry)).alias("pos0", "v"))
              .groupBy("family", "pos0")
              .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("v").isNull()).alias("nulls")))
     return (stats.join(names, "family")

@@ -135,6 +135,8 @@ class Registry:
 
     def as_frame(self, spark) -> DataFrame:
         """One row per family: family, expected ARRAY<STRING>, expected_width."""
-        rows = [(fam, list(cols)) for fam, cols in sorted(self.headers.items())]
-        return (spark.createDataFrame(rows, "family STRING, expected ARRAY<STRING>")
+        rows = [F.struct(F.lit(fam).alias("family"),
+                         F.array(*[F.lit(c) for c in cols]).alias("expected"))
+                for fam, cols in sorted(self.headers.items())]
+        return (spark.range(1).select(F.inline(F.array(*rows)))
                 .withColumn("expected_width", F.size("expected")))

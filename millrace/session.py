@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Small tables still spread over the cores: a file open is costed at 1 MiB
+    # rather than 4 MiB when packing files into read tasks.
+    "spark.sql.files.openCostInBytes": "1048576",
 }
 
 

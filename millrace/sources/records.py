@@ -50,8 +50,14 @@ def _strip_cr(c):
     return F.when(c.endswith("\r"), F.expr("substring(line_text, 1, length(line_text) - 1)")).otherwise(c)
 
 
-def parse_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> ParsedFiles:
-    """Parse (source_file, line_no, line_text) rows into CSV records."""
+def parse_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES,
+                keep: list | None = None) -> ParsedFiles:
+    """Parse (source_file, line_no, line_text) rows into CSV records.
+
+    When ``keep`` is a list, the sorted and windowed lines are cached (the
+    records and the per-file facts both read them) and appended to it, so the
+    caller can release them once both are written.
+    """
     text = _strip_cr(F.col("line_text"))
     base = (lines
             .select("source_file", "line_no", text.alias("text"))
@@ -66,6 +72,9 @@ def parse_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> Par
              .withColumn("p", (F.coalesce(F.sum("q").over(before), F.lit(0)) % 2).cast("int"))
              .withColumn("c0", F.sum(((F.col("p") == 0) & nonempty).cast("int")).over(upto))
              .withColumn("c1", F.sum(((F.col("p") == 1) & nonempty).cast("int")).over(upto)))
+    if keep is not None:
+        local = local.persist()
+        keep.append(local)
 
     per_file = Window.partitionBy("source_file").orderBy("blk")
     prior = per_file.rowsBetween(Window.unboundedPreceding, -1)
