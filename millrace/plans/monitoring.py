@@ -371,3 +371,63 @@ def prod_key_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  .otherwise(F.lit("value"))))
     return reduce(DataFrame.unionByName, parts)
 
+
+
+# ---------------------------------------------------------------- anomaly scoring
+
+MAD_TO_SIGMA = 1.4826   # median absolute deviation to standard deviation, for normal data
+ANOMALY_SCORE = 3.5     # modified z-score beyond which a reading is flagged
+
+
+def _robust_model(values: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per (production_code, measure): median and scaled MAD of the non-null values.
+
+    Two groupings (median, then median absolute deviation), each a partial
+    aggregate with approximate percentiles, so a large product line is summarised
+    without gathering its values in one task.
+    """
+    vals = values.where(F.col("value").isNotNull())
+    centre = (vals.groupBy("production_code", "measure")
+              .agg(F.percentile_approx("value", 0.5, accuracy).alias("centre"),
+                   F.count(F.lit(1)).alias("n_model")))
+    spread = (vals.join(centre, ["production_code", "measure"])
+              .groupBy("production_code", "measure")
+              .agg(F.percentile_approx(F.abs(F.col("value") - F.col("centre")), 0.5, accuracy).alias("mad")))
+    return centre.join(spread, ["production_code", "measure"]).withColumn(
+        "scale", F.col("mad") * F.lit(MAD_TO_SIGMA))
+
+
+def reading_anomaly_model(spark: SparkSession, tables_dir: str, threshold: float = ANOMALY_SCORE) -> DataFrame:
+    """Score every staged CD measure and EF label reading against its product line's normal range.
+
+    The model is learned from production values (CD measures; EF per-label
+    means) per production code and measure: a robust centre (median) and scale
+    (MAD).  A staged reading's score is (value - centre) / scale, and it is
+    anomalous beyond ``threshold``; a line with no spread gives no score.
+    """
+    t = Tables(spark, tables_dir)
+    labels = list(EF_LABELS.values())
+    model = _robust_model(
+        melt(t.production("CD"), ["production_code"], CD_MEASURES)
+        .unionByName(melt(t.production("EF"), ["production_code"], labels)))
+    cd = melt(t.staging("CD").select(F.lit("CD").alias("family"), "source_file", "processing_ts",
+                                     surrogate_key("production_code", "unit_id").alias("id"),
+                                     F.substring("production_code", 1, 5).alias("production_code"),
+                                     *[F.col(m).cast("double").alias(m) for m in CD_MEASURES]),
+              ["family", "id", "source_file", "processing_ts", "production_code"], CD_MEASURES)
+    reading = sum(F.col(m).cast("double") for m in STAGING_MEASURES[:3]) / F.lit(3.0)
+    label = F.lit(None).cast("string")
+    for text, name in EF_LABELS.items():
+        label = F.when(F.col("comment") == text, F.lit(name)).otherwise(label)
+    ef = (t.staging("EF")
+          .select(F.lit("EF").alias("family"),
+                  surrogate_key("production_code", "parent_id", "child_position").alias("id"),
+                  "source_file", "processing_ts", F.substring("production_code", 1, 5).alias("production_code"),
+                  label.alias("measure"), reading.alias("value"))
+          .where(F.col("measure").isNotNull()))
+    score = (F.col("value") - F.col("centre")) / F.col("scale")
+    return (cd.unionByName(ef).where(F.col("value").isNotNull())
+            .join(model, ["production_code", "measure"], "left")
+            .select("family", "id", "source_file", "processing_ts", "production_code", "measure", "value",
+                    "centre", "scale", F.when(F.col("scale") > 0, score).alias("score"))
+            .withColumn("anomalous", F.coalesce(F.abs("score") > F.lit(threshold), F.lit(False))))
