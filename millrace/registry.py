@@ -111,11 +111,10 @@ class Registry:
         The registry is configuration: a handful of rows that do not grow with the
         data, so it is read to the driver once to generate column expressions.
         """
-        rows = (registry.select("family", "col_pos", "col_name").dropDuplicates()
-                .orderBy("family", "col_pos").collect())
+        rows = registry.select("family", "col_pos", "col_name").collect()
         headers: dict[str, list[str]] = {}
-        for row in rows:
-            headers.setdefault(row["family"], []).append(row["col_name"])
+        for fam, _, name in sorted({(r["family"], r["col_pos"], r["col_name"]) for r in rows}):
+            headers.setdefault(fam, []).append(name)
         return cls({k: tuple(v) for k, v in headers.items()})
 
     @property

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import csv_split, quote_parity
 
-DEFAULT_BLOCK_LINES = 100_000
+DEFAULT_BLOCK_LINES = 4096
 
 
 @dataclass
