@@ -59,10 +59,13 @@ def rows_of_duckdb(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(_norm(x) for x in r) for r in rel.fetchall()]
 
 
+def _order(row: tuple) -> tuple:
+    return tuple((x is None, str(x)) for x in row)
+
+
 def diff(spark_rows: list[tuple], duck_rows: list[tuple], limit: int = 5) -> str:
     """Empty when the two multisets of rows are equal, else a short description."""
-    key = lambda r: tuple((x is None, str(x)) for x in r)
-    a, b = sorted(spark_rows, key=key), sorted(duck_rows, key=key)
+    a, b = sorted(spark_rows, key=_order), sorted(duck_rows, key=_order)
     if a == b:
         return ""
     sa, sb = set(a), set(b)

@@ -21,6 +21,7 @@ def records(ing):
             for r in ing.records.collect()}
 
 
+# Every file in these tests is made up for the test.
 def test_quoted_fields_doubled_quotes_and_line_breaks(spark):
     text = (CD_HEADER + "\r\n"
             'CD001,"U1, north",1,2,3,4\r\n'

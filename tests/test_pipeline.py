@@ -22,6 +22,7 @@ CD = "Production Code,Unit ID,Column A Stage A,Column B Stage A,Column C Stage A
 AB = "Production Code,Parent ID,Child Position,Operator,Column A Stage A,Column B Stage A"
 EF = "Production Code,Parent ID,Child Position,Comment,Column A Stage A,Column B Stage A,Column C Stage A"
 
+# The CSV files below are made up for the tests; they are not plant exports.
 CD001 = CD + """
 CD001,U1,1,2,3,4
 CD001,U1,1.0,2,3,4
