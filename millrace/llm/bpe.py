@@ -34,8 +34,8 @@ STRETCHES = re.compile(r" ?[^ ]*(?: (?![^%s])[^ ]*)*" % SPACE)
 ID_BITS, ID_MASK = 24, (1 << 24) - 1
 NEVER = 1 << 60
 LONG_WORD = 64       # bytes from which a word is merged on its own
-CACHED = 400_000     # stretches whose tokens a worker remembers
-BLOCK = 1 << 19      # stretches encoded at a time
+CACHED = 200_000     # stretches whose tokens a worker remembers
+BLOCK = 1 << 17      # stretches encoded at a time
 
 
 def byte_letters() -> dict[str, int]:
@@ -45,17 +45,27 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+@lru_cache(2)
+def token_bytes(file: str) -> dict[int, bytes]:
+    """The bytes that each token id of a tokenizer file stands for; special tokens stand for their names."""
+    spec, letters = json.loads(file), byte_letters()
+    special = {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+    return {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items() if i not in special} | special
+
+
+def decode_ids(ids: bytes, file: str) -> str:
+    """The text of packed token ids; bytes that are no UTF-8 become replacement characters."""
+    return b"".join(map(token_bytes(file).__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+
 class Vocabulary:
     """Tokens and merges of a byte-level BPE tokenizer file."""
 
     def __init__(self, file: str):
         spec, letters = json.loads(file), byte_letters()
-        model = spec["model"]
-        as_bytes = {t: bytes(letters[c] for c in t) for t in model["vocab"] if all(c in letters for c in t)}
+        model, self.bytes = spec["model"], token_bytes(file)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self.bytes = {i: as_bytes[t] for t, i in model["vocab"].items() if t in as_bytes and t not in self.special}
-        self.bytes |= {i: t.encode() for t, i in self.special.items()}
         self.single = [model["vocab"][c] for c, _ in sorted(letters.items(), key=lambda x: x[1])]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         merges = [(model["vocab"][a], model["vocab"][b], model["vocab"][a + b]) for a, b in pairs]
@@ -74,7 +84,7 @@ class Vocabulary:
             if i not in self.special.values() and self.merge(token) == [i]:
                 self.finder.add_word(token.decode("latin-1"), i)
         self.finder.make_automaton()
-        self.tokens: dict[str, list[int]] = {}
+        self.tokens: dict[str, bytes] = {}
 
     def merge(self, data: bytes) -> list[int]:
         """Exact BPE: merge the pair of lowest rank, leftmost first, until none is left."""
@@ -171,7 +181,11 @@ class Vocabulary:
         for i in wrong:
             if len(data[i]) >= LONG_WORD:
                 guess[i] = self.merge(data[i])
-        self.tokens.update((s, [*chain.from_iterable(guess[i] for i in of)]) for s, of in zip(stretches, split))
+        ids = np.fromiter(chain.from_iterable(guess[i] for of in split for i in of), "<u4").tobytes()
+        end = 0
+        for stretch, of in zip(stretches, split):
+            start, end = end, end + 4 * sum(len(guess[i]) for i in of)
+            self.tokens[stretch] = ids[start:end]
 
     def encode_block(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of stretches of text one after the other, and how many each has."""
@@ -182,8 +196,8 @@ class Vocabulary:
             self.tokens.clear()
         self.learn([s for s in number if s not in self.tokens])
         ids = [self.tokens[s] for s in number]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat, n = np.fromiter(chain.from_iterable(ids), "<u4"), sizes[codes]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat, n = np.frombuffer(b"".join(ids), "<u4"), sizes[codes]
         shift = np.repeat((np.cumsum(sizes) - sizes)[codes] - (np.cumsum(n) - n), n)
         return flat[shift + np.arange(len(shift))], n
 
@@ -212,9 +226,6 @@ class Vocabulary:
             flush()
         return [bytes(x) for x in out]
 
-    def decode(self, ids: bytes) -> str:
-        return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
-
 
 @lru_cache(2)
 def vocabulary(file: str) -> Vocabulary:
@@ -238,7 +249,7 @@ def codec(spark, tokenizer_file: str) -> tuple[callable, callable]:
 
     @F.pandas_udf(StringType())
     def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(vocabulary(sent.value).decode)
+        return ids.map(lambda x: decode_ids(x, sent.value))
     return encode, decode
 
 
