@@ -44,9 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, with the text they decode to."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    _, decode = bpe.codec(spark, file)
     encoded = bpe.encode_documents(docs.select("doc_id", "lang", "source", "text"), file)
-    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", decode("token_ids").alias("text"))
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", F.col("decoded").alias("text"))
 
 
 STAGES = [

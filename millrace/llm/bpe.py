@@ -14,6 +14,7 @@ import heapq
 import json
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -23,7 +24,6 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
 
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # How byte-level tokenizers cut text into words: contractions, letters, numbers, other signs, white space.
@@ -36,6 +36,7 @@ NEVER = 1 << 60
 LONG_WORD = 64       # bytes from which a word is merged on its own
 CACHED = 200_000     # stretches whose tokens a worker remembers
 BLOCK = 1 << 17      # stretches encoded at a time
+ROWS = 1000          # documents handed back at a time
 
 
 def byte_letters() -> dict[str, int]:
@@ -232,34 +233,27 @@ def vocabulary(file: str) -> Vocabulary:
     return Vocabulary(file)
 
 
-def codec(spark, tokenizer_file: str) -> tuple[callable, callable]:
-    """Column functions to encode text to packed token ids and to decode them.
-
-    The file (under 2 MB) is read once and sent to the executors.
-    """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        sent = spark.sparkContext.broadcast(f.read())
-
-    @F.pandas_udf(BinaryType())
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(vocabulary(sent.value).encode([t or "" for t in texts]), dtype=object)
-
-    # Spark repeats a deterministic function for each column made from its result.
-    encode = encode.asNondeterministic()
-
-    @F.pandas_udf(StringType())
-    def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: decode_ids(x, sent.value))
-    return encode, decode
-
-
 def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` with ``token_ids`` (packed little-endian unsigned 32-bit) and ``n_tokens``.
+    """Encode each text and decode it again.
+
+    Returns the rows of ``docs`` with ``token_ids`` (packed little-endian unsigned 32-bit
+    integers), ``n_tokens`` and ``decoded``, the text the ids stand for.
 
-    A null or empty text has no tokens.  Special tokens written in a text become their
-    ids.  Input columns with these two names are replaced.  An empty table stays empty.
+    A null or empty text has no tokens and decodes to an empty text.  Special tokens
+    written in a text become their ids.  Input columns with these names are replaced.
+    An empty table stays empty.
     """
-    encode, _ = codec(docs.sparkSession, tokenizer_file)
-    own = [c for c in docs.columns if c not in ("token_ids", "n_tokens")]
-    out = docs.select(*own, encode(F.col(text)).alias("token_ids"))
-    return out.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    with open(tokenizer_file, encoding="utf-8") as f:  # under 2 MB
+        sent = docs.sparkSession.sparkContext.broadcast(f.read())
+
+    @F.pandas_udf("ids BINARY, text STRING")
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), ROWS):
+                ids = vocabulary(sent.value).encode([t or "" for t in batch.iloc[at:at + ROWS]])
+                yield pd.DataFrame({"ids": ids, "text": [decode_ids(i, sent.value) for i in ids]})
+
+    own = [c for c in docs.columns if c not in ("token_ids", "n_tokens", "decoded")]
+    coded = docs.select(*own, code(F.col(text)).alias("_coded"))
+    return coded.select(*own, F.col("_coded.ids").alias("token_ids"),
+                        (F.octet_length("_coded.ids") / 4).cast("long").alias("n_tokens"), F.col("_coded.text").alias("decoded"))

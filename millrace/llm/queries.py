@@ -65,6 +65,5 @@ def tokenized_documents(spark: SparkSession, folder: str, tokenizer_file: str |
     """
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = bpe.encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"), file)
-    _, decode = bpe.codec(spark, file)
     return docs.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-                       F.sha2(decode("token_ids"), 256).alias("decoded_sha256"))
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
