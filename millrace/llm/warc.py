@@ -27,6 +27,7 @@ from millrace.llm.common import stored
 from millrace.session import new_work_dir
 
 RANGE_BYTES = 32 << 20
+MAX_TASKS = 50_000   # beyond this many byte ranges a task reads several
 MAGIC = b"\x1f\x8b\x08"
 ID = "urn:page:"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -170,7 +171,8 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
 
     ranges = files.where("bytes > 0").select("path", "bytes", F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(range_bytes).cast("long"))).alias("start"))
-    return ranges.repartition("path", "start").mapInPandas(read, RECORD)
+    # A stated number of tasks, as adaptive execution would put rows this short into one.
+    return ranges.repartition(max(1, min(ranges.count(), MAX_TASKS))).mapInPandas(read, RECORD)
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:
