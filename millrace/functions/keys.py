@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from millrace.functions.text import FLOAT_PATTERN
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -31,8 +33,10 @@ def to_varchar(c: Column | str, length: int) -> Column:
 
 
 def to_double(c: Column | str) -> Column:
-    """An 8-byte float; under ANSI casts a non-number fails the job."""
-    return _col(c).cast("double")
+    """An 8-byte float; text that is not a decimal number, such as ``1d`` or ``Infinity``, fails the job."""
+    text = _col(c).cast("string")
+    wrong = F.raise_error(F.concat(F.lit("not a number: "), text)).cast("double")
+    return F.when(text.isNull() | text.rlike(FLOAT_PATTERN), text.cast("double")).otherwise(wrong)
 
 
 def row_mean(*columns: Column | str) -> Column:

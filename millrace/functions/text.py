@@ -22,9 +22,9 @@ FLOAT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 BOOLEAN_TEXTS = ["True", "true", "TRUE", "False", "false", "FALSE"]
 TRUE_TEXTS = ["True", "true", "TRUE"]
 
-# Split at commas that are followed by an even number of quotes, i.e. commas
-# outside quoted fields.
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# A comma and the field after it, in which quoted stretches may hold commas.  The
+# possessive repeats never go back, so a record may have any number of quotes.
+_FIELD = r',((?:[^",]++|"[^"]*+")*+)'
 
 
 def null_if_token(c: Column) -> Column:
@@ -51,7 +51,7 @@ def csv_split(text: Column) -> Column:
     A record with no quote takes the plain split.
     """
     plain = F.split(text, ",", -1)
-    quoted = F.transform(F.split(text, _COMMA_OUTSIDE_QUOTES, -1), _unquote)
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1)), _unquote)
     return F.when(F.instr(text, '"') == 0, plain).otherwise(quoted)
 
 
@@ -60,13 +60,16 @@ def quote_parity(text: Column) -> Column:
     return ((F.length(text) - F.length(F.regexp_replace(text, '"', ""))) % 2).cast("int")
 
 
-def canonical_number_text(d: Column) -> Column:
-    """Shortest decimal text of a double: 7.0 -> '7', 7.25 -> '7.25'.
+def canonical_number_text(v: Column) -> Column:
+    """Shortest plain decimal text of a number given as text: 007 and 7.0 -> '7', 5e-4 -> '0.0005'.
 
-    Whole numbers within the 64-bit range are written as integers, so no '.0',
-    leading zeros or '+' remain.
+    Digits are kept as written, however many there are, so long ids stay distinct.
+    Only exponent forms pass through an 8-byte float.
     """
-    whole = (F.abs(d) < F.lit(9.0e18)) & (d == F.floor(d))
-    return (F.when(d.isNull(), F.lit(None).cast("string"))
-            .when(whole, F.floor(d).cast("bigint").cast("string"))
-            .otherwise(d.cast("string")))
+    d = v.try_cast("double")
+    wide = (F.abs(d) >= 1e19) | ((d != 0) & (F.abs(d) < 1e-15))
+    plain = F.when(~v.rlike("[eE]"), v).when(wide, F.lit(None)).otherwise(d.try_cast("decimal(38,18)").cast("string"))
+    short = F.regexp_replace(F.regexp_replace(plain, r"^\+", ""), r"^(-?)0*(?=[0-9])", "$1")
+    short = F.when(F.instr(short, ".") > 0, F.regexp_replace(short, r"\.?0*\z", "")).otherwise(short)
+    short = F.regexp_replace(short, r"^(-?)(?=\.)", "$10")
+    return F.when(plain.isNull(), d.cast("string")).when(d == 0, F.lit("0")).otherwise(short)

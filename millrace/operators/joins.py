@@ -1,13 +1,8 @@
-"""Joins against per-file tables, broadcast only behind a size check."""
+"""Intermediate tables that several branches of a job read."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# A per-file table with more rows than this is joined with a shuffle instead
-# of being copied to every task.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def materialized(df: DataFrame, purpose: str) -> DataFrame:
@@ -22,15 +17,3 @@ def materialized(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS, small_rows: int | None = None) -> DataFrame:
-    """Join ``big`` to a small table, broadcasting it only when its row count is bounded.
-
-    ``small`` should be materialised (checkpointed or cached) so that counting
-    it is cheap; beyond ``max_rows`` the join is left to the planner (a shuffle
-    join, with adaptive skew handling).
-    """
-    n = small.count() if small_rows is None else small_rows
-    return big.join(F.broadcast(small) if n <= max_rows else small, on, how)

@@ -89,7 +89,7 @@ def file_profile(listing: DataFrame, parsed: ParsedFiles, registry: Registry) ->
 
     # Column types per header position; positions no record reaches are all null.
     def col_type(i):
-        stat = F.filter("cols", lambda s: s["col_pos"] == i + 1)[0]
+        stat = F.get(F.filter("cols", lambda s: s["col_pos"] == i + 1), F.lit(0))
         nulls = F.col("rows_read") - F.coalesce(stat["nonnull"], F.lit(0))
         return inferred_type(nulls, F.coalesce(stat["bad_int"], F.lit(0)),
                              F.coalesce(stat["bad_float"], F.lit(0)),
@@ -100,7 +100,7 @@ def file_profile(listing: DataFrame, parsed: ParsedFiles, registry: Registry) ->
 
     code_pos = F.array_position("header", CODE_COLUMN).cast("int")
     prof = prof.withColumn("code_pos", F.when(F.col("readable") & (code_pos > 0), code_pos))
-    first_code = F.filter("cols", lambda s: s["col_pos"] == F.col("code_pos"))[0]["first_value"]
+    first_code = F.get(F.filter("cols", lambda s: s["col_pos"] == F.col("code_pos")), F.lit(0))["first_value"]
     prof = (prof.withColumn("first_code", F.when(F.col("code_pos").isNotNull(), first_code))
             .withColumn("prefix", F.substring("first_code", 1, 2)))
 
@@ -135,7 +135,7 @@ def typed_text(v, t):
     """
     return (F.when(v.isNull(), F.lit(None).cast("string"))
             .when(t == "integer", v.try_cast("bigint").cast("string"))
-            .when(t == "float", canonical_number_text(v.cast("double")))
+            .when(t == "float", canonical_number_text(v))
             .when(t == "boolean", F.when(v.isin(TRUE_TEXTS), F.lit("True")).otherwise(F.lit("False")))
             .otherwise(v))
 

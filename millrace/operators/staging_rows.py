@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.keys import to_double
 from millrace.registry import STAGING_MEASURES, STAGING_TEXT_COLUMNS, Registry
 
 STAGED_COLUMNS = ["family", "stg_table", "source_file", *STAGING_TEXT_COLUMNS,
@@ -33,5 +34,5 @@ def with_staging_columns(df: DataFrame, registry: Registry) -> DataFrame:
         out = out.withColumn(c, family_value(registry, c))
     for m in STAGING_MEASURES:
         out = (out.withColumn(f"{m}_text", family_value(registry, m))
-               .withColumn(m, F.col(f"{m}_text").cast("double")))
+               .withColumn(m, to_double(f"{m}_text")))
     return out

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators import cleaning
 from millrace.operators.profile import family_fields, with_null_tokens
+from millrace.operators.joins import materialized
 from millrace.plans.ingest import Ingest
 from millrace.plans.jobs import run_ingest, run_promotion
 from millrace.registry import PROMOTIONS
@@ -143,22 +144,27 @@ def route_to_staging(spark: SparkSession, tables_dir: str, prefix: str = "raw/")
         "source_file", "stg_table", F.col("rows").cast("long"), F.col("distinct_codes").cast("long"))
 
 
-# ---------------------------------------------------------------- whole runs (no writes)
+# ---------------------------------------------------------------- whole runs
 
 def ingest_to_staging(spark: SparkSession, tables_dir: str, prefix: str = "raw/",
                       run_ts: dt.datetime | None = None) -> DataFrame:
-    """The rows one ingest run stages, in the unified staging columns."""
-    return _ingest(spark, tables_dir, prefix, run_ts).staged()
+    """Append one run's rows to the family staging datasets and keep its report; return the rows.
+
+    The rows are in the unified staging columns.
+    """
+    root = new_work_dir(spark, "ingest-to-staging")
+    store = _store(spark, Tables(spark, tables_dir), root)
+    return run_ingest(_ingest(spark, tables_dir, prefix, run_ts), store, report_path=f"{root}/ingest_report").staged
 
 
 def ingest_file_report(spark: SparkSession, tables_dir: str, prefix: str = "raw/") -> DataFrame:
-    """One outcome per listed file, with counts and target table."""
-    return _ingest(spark, tables_dir, prefix).report()
+    """One outcome per listed file, with counts and target table, kept as a table."""
+    return materialized(_ingest(spark, tables_dir, prefix).report(), "ingest-report")
 
 
 def quarantine_rejected_rows(spark: SparkSession, tables_dir: str, prefix: str = "raw/") -> DataFrame:
-    """Every data record the run does not stage, with the reason."""
-    return _ingest(spark, tables_dir, prefix).quarantine()
+    """Every data record the run does not stage, with the reason, kept as a quarantine table."""
+    return materialized(_ingest(spark, tables_dir, prefix).quarantine(), "quarantine")
 
 
 def ingest_status_summary(spark: SparkSession, tables_dir: str, prefix: str = "raw/") -> DataFrame:
@@ -259,7 +265,7 @@ def incremental_ingest_since(spark: SparkSession, tables_dir: str, prefix: str =
                                                            "last_modified")
     ing = Ingest(t.objects, t.lines, t.registry, resolve_run_ts(t, run_ts), prefix, since=since)
     result = run_ingest(ing, _store(spark, t, root), report_path=f"{root}/ingest_report")
-    newest = ing.listing.agg(F.max("last_modified").alias("m")).first()["m"]
+    newest = ing.profile.agg(F.max("last_modified").alias("m")).first()["m"]
     if newest is not None:
         _write_mark(spark, mark_path, newest)
     return result.staged

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.keys import surrogate_key
+from millrace.functions.keys import surrogate_key, to_double
 from millrace.operators.reshape import melt
 from millrace.registry import EF_LABELS, PROMOTIONS, STAGING_MEASURES, TEXT_LIMITS
 from millrace.sources import objects as listing_ops
@@ -115,13 +115,13 @@ def _key_tuples(t: Tables) -> DataFrame:
 def _promoted_values(family: str) -> list:
     """The values a promotion writes for a staging row, numbers as numbers."""
     if family == "CD":
-        vals = [F.col(m).cast("double") for m in STAGING_MEASURES]
+        vals = [to_double(m) for m in STAGING_MEASURES]
         label = F.lit(None).cast("string")
     elif family == "AB":
-        vals = [F.col("column_a_stage_a").cast("double")] + [F.lit(None).cast("double")] * 3
+        vals = [to_double("column_a_stage_a")] + [F.lit(None).cast("double")] * 3
         label = F.lit(None).cast("string")
     else:
-        vals = [F.col(m).cast("double") for m in STAGING_MEASURES[:3]] + [F.lit(None).cast("double")]
+        vals = [to_double(m) for m in STAGING_MEASURES[:3]] + [F.lit(None).cast("double")]
         label = F.col("comment")
     return [F.struct(label.alias("label"), *[v.alias(f"v{i}") for i, v in enumerate(vals)]).alias("promoted")]
 
@@ -200,14 +200,17 @@ def stratified_sample_staging(spark: SparkSession, tables_dir: str, k: int = 100
                               salt_buckets: int = 64) -> DataFrame:
     """A uniform sample of min(k, n) EF staging rows per staging table.
 
-    Every row gets a seeded random key; the k smallest keys per table are the
-    sample.  To keep a large table out of one task the rows are salted into
-    buckets, the k smallest are taken per bucket, then per table: the overall k
+    Every row gets a key hashed from the seed, all its columns and its number among
+    identical rows; the k smallest keys per table are the sample, however the table
+    is split into files.  To keep a large table out of one task the rows are salted
+    into buckets, the k smallest are taken per bucket, then per table: the overall k
     smallest are always among the buckets' k smallest.
     """
     stg = Tables(spark, tables_dir).staging("EF")
-    keyed = (stg.withColumn("_u", F.rand(seed))
-             .withColumn("_b", F.pmod(F.xxhash64("_u"), F.lit(salt_buckets))))
+    copies = stg.groupBy(*stg.columns).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = (copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+             .withColumn("_u", F.xxhash64(F.lit(seed), F.to_json(F.struct(*stg.columns)), "_copy"))
+             .withColumn("_b", F.pmod(F.col("_u"), F.lit(salt_buckets))))
     first = keyed.withColumn("_r", F.row_number().over(
         Window.partitionBy("stg_table", "_b").orderBy("_u"))).where(F.col("_r") <= k)
     second = first.withColumn("_r", F.row_number().over(
@@ -221,7 +224,7 @@ def daily_measure_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = ["mean_a", "mean_b", "mean_c", "mean_d"]
     return (stg.groupBy("production_code", F.to_date("processing_ts").alias("load_date"))
             .agg(F.count(F.lit(1)).alias("rows"),
-                 *[F.avg(F.col(m).cast("double")).alias(n) for m, n in zip(STAGING_MEASURES, names)]))
+                 *[F.avg(to_double(m)).alias(n) for m, n in zip(STAGING_MEASURES, names)]))
 
 
 # ---------------------------------------------------------------- bucket
@@ -413,9 +416,9 @@ def reading_anomaly_model(spark: SparkSession, tables_dir: str, threshold: float
     cd = melt(t.staging("CD").select(F.lit("CD").alias("family"), "source_file", "processing_ts",
                                      surrogate_key("production_code", "unit_id").alias("id"),
                                      F.substring("production_code", 1, 5).alias("production_code"),
-                                     *[F.col(m).cast("double").alias(m) for m in CD_MEASURES]),
+                                     *[to_double(m).alias(m) for m in CD_MEASURES]),
               ["family", "id", "source_file", "processing_ts", "production_code"], CD_MEASURES)
-    reading = sum(F.col(m).cast("double") for m in STAGING_MEASURES[:3]) / F.lit(3.0)
+    reading = sum(to_double(m) for m in STAGING_MEASURES[:3]) / F.lit(3.0)
     label = F.lit(None).cast("string")
     for text, name in EF_LABELS.items():
         label = F.when(F.col("comment") == text, F.lit(name)).otherwise(label)

@@ -65,6 +65,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
             if sc.getCheckpointDir() is None:
                 sc.setCheckpointDir(value)
             return str(value).rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set: name a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="millrace-ckpt-")
     sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
