@@ -34,9 +34,9 @@ STRETCHES = re.compile(r" ?[^ ]*(?: (?![^%s])[^ ]*)*" % SPACE)
 ID_BITS, ID_MASK = 24, (1 << 24) - 1
 NEVER = 1 << 60
 LONG_WORD = 64       # bytes from which a word is merged on its own
-CACHED = 200_000     # stretches whose tokens a worker remembers
-BLOCK = 1 << 17      # stretches encoded at a time
-ROWS = 1000          # documents handed back at a time
+CACHED = 100_000     # stretches whose tokens a worker remembers
+BLOCK = 1 << 16      # stretches encoded at a time
+ROWS = 500           # documents handed back at a time
 
 
 def byte_letters() -> dict[str, int]:

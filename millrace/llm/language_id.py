@@ -30,7 +30,7 @@ STEPS = 64                             # words labelled as one sequence
 SAMPLE_DOCS = 2000                     # training documents taken of each language, about
 SAMPLE_PASSAGES = 12_000               # passages of them that are learned from, at most
 LEXICON_COUNT = 5                      # times that a word is in the sample to enter the lexicon
-BLOCK_WORDS = 1 << 18
+BLOCK_WORDS = 1 << 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
