@@ -12,15 +12,13 @@ from __future__ import annotations
 
 import heapq
 import json
-import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,15 +26,12 @@ from pyspark.sql import functions as F
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # How byte-level tokenizers cut text into words: contractions, letters, numbers, other signs, white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^%s\p{L}\p{N}]+|[%s]+(?![^%s])|[%s]+" % ((SPACE,) * 4))
-# Stretches of text that are cut into words alike wherever they stand: each begins with a
-# space before other than white space.
-STRETCHES = re.compile(r" ?[^ ]*(?: (?![^%s])[^ ]*)*" % SPACE)
 ID_BITS, ID_MASK = 24, (1 << 24) - 1
 NEVER = 1 << 60
 LONG_WORD = 64       # bytes from which a word is merged on its own
-CACHED = 200_000     # stretches whose tokens a worker remembers
-BLOCK = 1 << 17      # stretches encoded at a time
-ROWS = 1000          # documents handed back at a time
+CACHED = 200_000     # words whose tokens a worker remembers
+BLOCK = 1 << 17      # words encoded at a time
+ROWS = 500           # documents handed back at a time
 
 
 def byte_letters() -> dict[str, int]:
@@ -156,20 +151,19 @@ class Vocabulary:
             a, b, rest = np.where(undo_a, self.right[a], a)[on], np.where(undo_a, b, self.left[b])[on], rest[on]
         return good
 
-    def split(self, text: str):
+    def split(self, text: str) -> list[str]:
         """Words of a text; special tokens are words of their own."""
-        for i, part in enumerate(self.split_special.split(text)):
-            yield from [part] if i % 2 else WORDS.findall(part)
-
-    def learn(self, stretches: list[str]) -> None:
-        """Work out the tokens of stretches of text that are not remembered."""
-        number: dict[str, int] = defaultdict()
-        number.default_factory = number.__len__
-        split = [[number[w] for w in self.split(s)] for s in stretches]
-        data = [w.encode() for w in number]
+        if not any(s in text for s in self.special):
+            return WORDS.findall(text)
+        parts = enumerate(self.split_special.split(text))
+        return [w for i, part in parts for w in ([part] if i % 2 else WORDS.findall(part))]
+
+    def learn(self, words: list[str]) -> None:
+        """Work out the tokens of distinct words that are not remembered."""
+        data = [w.encode() for w in words]
         # The longest known token at each step.
         guess = [[self.special[w]] if w in self.special else [i for _, i in self.finder.iter_long(d.decode("latin-1"))]
-                 for w, d in zip(number, data)]
+                 for w, d in zip(words, data)]
         flat = np.fromiter(chain.from_iterable(guess), np.int64)
         word = np.repeat(np.arange(len(guess)), [len(g) for g in guess])
         inside = np.flatnonzero(word[1:] == word[:-1])
@@ -182,50 +176,44 @@ class Vocabulary:
         for i in wrong:
             if len(data[i]) >= LONG_WORD:
                 guess[i] = self.merge(data[i])
-        ids = np.fromiter(chain.from_iterable(guess[i] for of in split for i in of), "<u4").tobytes()
-        end = 0
-        for stretch, of in zip(stretches, split):
-            start, end = end, end + 4 * sum(len(guess[i]) for i in of)
-            self.tokens[stretch] = ids[start:end]
-
-    def encode_block(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of stretches of text one after the other, and how many each has."""
-        number: dict[str, int] = defaultdict()
-        number.default_factory = number.__len__
-        codes = np.fromiter(map(number.__getitem__, stretches), np.int64, len(stretches))
+        ids, end = np.fromiter(chain.from_iterable(guess), "<u4").tobytes(), 0
+        for w, g in zip(words, guess):
+            start, end = end, end + 4 * len(g)
+            self.tokens[w] = ids[start:end]
+
+    def encode_block(self, words: list[str]) -> tuple[bytes, np.ndarray]:
+        """Packed token ids of words one after the other, and the place where each word's ids end."""
         if len(self.tokens) > CACHED:
             self.tokens.clear()
-        self.learn([s for s in number if s not in self.tokens])
-        ids = [self.tokens[s] for s in number]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat, n = np.frombuffer(b"".join(ids), "<u4"), sizes[codes]
-        shift = np.repeat((np.cumsum(sizes) - sizes)[codes] - (np.cumsum(n) - n), n)
-        return flat[shift + np.arange(len(shift))], n
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        self.learn([w for w in dict.fromkeys(words) if w not in self.tokens])
+        ids = [*map(self.tokens.__getitem__, words)]
+        return b"".join(ids), np.cumsum([0, *map(len, ids)])
+
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Token ids of each text, packed as little-endian unsigned 32-bit integers."""
-        out, block, counts = [bytearray() for _ in texts], [], []
+        out, block, counts = [], [], []
 
         def flush():
-            ids, n = self.encode_block(block)
-            ends, at = np.concatenate([[0], np.cumsum(n)]), 0
+            ids, ends = self.encode_block(block)
+            at = 0
             for owner, count in counts:
-                out[owner] += ids[ends[at]:ends[at + count]].tobytes()
+                out[owner] += ids[ends[at]:ends[at + count]]
                 at += count
             block.clear()
             counts.clear()
 
         for i, text in enumerate(texts):
-            found = [s for s in STRETCHES.findall(text) if s]
-            for at in range(0, len(found), BLOCK):
-                part = found[at:at + BLOCK]
+            out.append(b"")
+            words = self.split(text)
+            for at in range(0, len(words), BLOCK):
+                part = words[at:at + BLOCK]
                 block += part
                 counts.append((i, len(part)))
                 if len(block) >= BLOCK:
                     flush()
         if block:
             flush()
-        return [bytes(x) for x in out]
+        return out
 
 
 @lru_cache(2)
@@ -246,12 +234,13 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text") -
     with open(tokenizer_file, encoding="utf-8") as f:  # under 2 MB
         sent = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    @F.pandas_udf("ids BINARY, text STRING")
-    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids BINARY, text STRING")
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for at in range(0, len(batch), ROWS):
-                ids = vocabulary(sent.value).encode([t or "" for t in batch.iloc[at:at + ROWS]])
-                yield pd.DataFrame({"ids": ids, "text": [decode_ids(i, sent.value) for i in ids]})
+                ids = vocabulary(sent.value).encode(t.as_py() or "" for t in batch.slice(at, ROWS))
+                texts = [decode_ids(i, sent.value) for i in ids]
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(texts, pa.string())], ["ids", "text"])
 
     own = [c for c in docs.columns if c not in ("token_ids", "n_tokens", "decoded")]
     coded = docs.select(*own, code(F.col(text)).alias("_coded"))

@@ -11,11 +11,12 @@ over all words gives the document's language.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -191,7 +192,7 @@ def learn(labelled: DataFrame, rounds: int = 4, rate: float = 0.3, seed: int = 0
     return model
 
 
-def _blocks(texts: pd.Series) -> Iterator[tuple[list[str], list[int]]]:
+def _blocks(texts: Iterable[str | None]) -> Iterator[tuple[list[str], list[int]]]:
     """Words of the texts and how many each has, for so many texts at a time as memory allows."""
     words, lengths = [], []
     for text in texts:
@@ -214,10 +215,10 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred STRING, score DOUBLE")
-    def predict(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("lang_pred STRING, score DOUBLE")
+    def predict(texts: pa.Array) -> pa.Array:
         known, names, scores = sent.value, [], []
-        for words, lengths in _blocks(texts):
+        for words, lengths in _blocks(t.as_py() for t in texts):
             mean = np.zeros((len(lengths), max(len(known.languages), 1)))
             full = np.flatnonzero(lengths)
             if len(full) and known.languages:
@@ -227,7 +228,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
             best = mean.argmax(1)
             names += [known.languages[b] if m[b] > 0 else "und" for b, m in zip(best, mean)]
             scores += np.minimum(mean.max(1), 1).tolist()
-        return pd.DataFrame({"lang_pred": names, "score": scores})
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     own = [c for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.select(*own, predict(F.col(text)).alias("_found")).select(*own, "_found.lang_pred", "_found.score")
