@@ -231,7 +231,9 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     own = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*own, predict(F.col(text)).alias("_found")).select(*own, "_found.lang_pred", "_found.score")
+    # A filter on the result would otherwise be pushed below it and label every text a second time.
+    found = predict.asNondeterministic()(F.col(text))
+    return docs.select(*own, found.alias("_found")).select(*own, "_found.lang_pred", "_found.score")
 
 
 def label_words(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
