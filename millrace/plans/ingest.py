@@ -9,6 +9,7 @@ route are per file) by carrying source_file as a key.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -32,11 +33,12 @@ class Ingest:
     objects: listing rows (object_key, size_bytes, last_modified); lines:
     (object_key, line_no, line_text).  ``since`` keeps only objects modified
     strictly later; ``skip_files`` (a DataFrame with source_file) leaves out
-    files that are already done.
+    files that are already done.  ``run_ts`` may be a function, called only when
+    rows are stamped.
     """
 
     def __init__(self, objects: DataFrame, lines: DataFrame, registry: Registry,
-                 run_ts: dt.datetime, prefix: str = "raw/", since: dt.datetime | None = None,
+                 run_ts: dt.datetime | Callable[[], dt.datetime], prefix: str = "raw/", since: dt.datetime | None = None,
                  skip_files: DataFrame | None = None, block_lines: int = DEFAULT_BLOCK_LINES):
         listing = list_csv_files(objects, prefix)
         if since is not None:
@@ -47,9 +49,13 @@ class Ingest:
         self.listing = listing
         self.lines = lines
         self.registry = registry
-        self.run_ts = run_ts
+        self._run_ts = run_ts
         self.block_lines = block_lines
 
+    @cached_property
+    def run_ts(self) -> dt.datetime:
+        return self._run_ts() if callable(self._run_ts) else self._run_ts
+
     @cached_property
     def parsed(self) -> ParsedFiles:
         """Records and per-file line facts, materialised once for every branch."""

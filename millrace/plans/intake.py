@@ -30,7 +30,7 @@ from millrace.sources.versioned import VersionedTable
 def _ingest(spark: SparkSession, tables_dir: str, prefix: str = "raw/",
             run_ts: dt.datetime | None = None, **kwargs) -> Ingest:
     t = Tables(spark, tables_dir)
-    return Ingest(t.objects, t.lines, t.registry, resolve_run_ts(t, run_ts), prefix, **kwargs)
+    return Ingest(t.objects, t.lines, t.registry, lambda: resolve_run_ts(t, run_ts), prefix, **kwargs)
 
 
 # ---------------------------------------------------------------- listing and reading

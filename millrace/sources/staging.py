@@ -8,6 +8,7 @@ and a catalog table name would not.  Appends never rewrite earlier loads.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.registry import STAGING_MEASURES, STAGING_TEXT_COLUMNS, Registry
 from millrace.sources.tables import STAGING_TABLES
-from millrace.sources.versioned import path_exists
+from millrace.sources.versioned import list_dirs, path_exists
 
 UNIFIED_STAGING = ["family", "stg_table", "source_file", *STAGING_TEXT_COLUMNS,
                    *STAGING_MEASURES, "processing_ts"]
@@ -55,7 +56,9 @@ class StagingStore:
     """Family staging datasets under one root, over optional base tables.
 
     base maps a family to an existing staging DataFrame (earlier loads kept
-    elsewhere, read-only); appended rows live in ``<root>/<stg_x>/``.
+    elsewhere, read-only).  Each append writes a folder ``<root>/<stg_x>/run=<id>/``,
+    which readers see once its success marker is there, so an append that stops
+    half way adds nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str, registry: Registry,
@@ -69,7 +72,12 @@ class StagingStore:
         return f"{self.root}/{STAGING_TABLES[family]}"
 
     def append(self, stored: DataFrame, family: str) -> None:
-        stored.write.mode("append").partitionBy("stg_table").parquet(self.path(family))
+        stored.write.mode("errorifexists").partitionBy("stg_table").parquet(f"{self.path(family)}/run={uuid.uuid4().hex}")
+
+    def committed(self, family: str) -> list[str]:
+        """Folders of the family's finished appends."""
+        runs = [f"{self.path(family)}/{name}" for name in list_dirs(self.spark, self.path(family))]
+        return [run for run in runs if path_exists(self.spark, f"{run}/_SUCCESS")]
 
     def read(self, family: str) -> DataFrame:
         """Every load of a family's staging table, in table order."""
@@ -77,9 +85,8 @@ class StagingStore:
         parts = []
         if family in self.base:
             parts.append(self.base[family].select(*cols))
-        if path_exists(self.spark, self.path(family)):
-            parts.append(self.spark.read.option("basePath", self.path(family))
-                         .parquet(self.path(family)).select(*cols))
+        if runs := self.committed(family):
+            parts.append(self.spark.read.option("basePath", self.path(family)).parquet(*runs).select(*cols))
         if not parts:
             schema = ", ".join(f"{c} {'TIMESTAMP' if c == 'processing_ts' else 'STRING'}" for c in cols)
             return self.spark.createDataFrame([], schema)

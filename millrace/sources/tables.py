@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.registry import Registry
 from millrace.session import apply_job_conf
+from millrace.sources.versioned import path_exists
 
 STAGING_TABLES = {"CD": "stg_cd", "AB": "stg_ab", "EF": "stg_ef"}
 PRODUCTION_TABLES = {"CD": "prod_cd", "AB": "prod_ab", "EF": "prod_ef"}
@@ -36,7 +36,7 @@ class Tables:
         return self.spark.read.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
-        return os.path.exists(self.path(name)) if "://" not in self.folder else True
+        return path_exists(self.spark, self.path(name))
 
     @property
     def objects(self) -> DataFrame:
@@ -60,13 +60,13 @@ class Tables:
     def snapshot_run_ts(self) -> dt.datetime:
         """The default run time for this snapshot: the UTC midnight after its newest event.
 
-        Newest over object uploads, staging loads and production inserts, so a
-        run stamped with it is later than every load, and reruns over the same
-        snapshot give identical rows.
+        Newest over object uploads, staging loads and production inserts, as far as
+        the folder has these tables, so a run stamped with it is later than every
+        load, and reruns over the same snapshot give identical rows.
         """
-        parts = [self.objects.select(F.max("last_modified").alias("t"))]
-        parts += [self.staging(f).select(F.max("processing_ts").alias("t")) for f in STAGING_TABLES]
-        parts += [self.production(f).select(F.max("updated_at").alias("t")) for f in PRODUCTION_TABLES]
+        events = {"bucket_objects": "last_modified", **dict.fromkeys(STAGING_TABLES.values(), "processing_ts"),
+                  **dict.fromkeys(PRODUCTION_TABLES.values(), "updated_at")}
+        parts = [self.read(name).select(F.max(column).alias("t")) for name, column in events.items() if self.exists(name)]
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)

@@ -1,12 +1,14 @@
 """Ingest outcomes, typed values, keys, pivots and upserts on small hand-made files."""
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import objects_frame
+from millrace.plans import intake
 from millrace.plans.ingest import Ingest
 from millrace.plans.jobs import run_ingest, run_promotion
 from millrace.plans.promote import empty_production, promote
@@ -187,3 +189,22 @@ def test_staging_store_appends_and_promotes(spark):
     table = VersionedTable(spark, f"{root}/prod_ef")
     run_promotion(table, store.read("EF"), "EF", RUN)
     assert table.read().count() == 2
+
+
+def test_an_append_that_stops_half_way_is_not_seen(spark):
+    root = tempfile.mkdtemp(prefix="millrace-test-")
+    store = StagingStore(spark, f"{root}/staging", Registry.default())
+    ing = run(spark, {"raw/CD001.csv": CD001})
+    run_ingest(ing, store)
+    run_ingest(ing, store)
+    finished = store.committed("CD")
+    os.rename(f"{finished[0]}/_SUCCESS", f"{root}/marker")  # as if the job had ended before its commit
+    assert store.committed("CD") == finished[1:]
+    assert store.read("CD").count() == 2
+
+
+def test_records_are_read_from_a_folder_without_staging_tables(spark, tmp_path):
+    for name in ("bucket_objects", "object_lines", "schema_registry"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{os.environ['TEST_DATA_DIR']}/sf0.001/{name}.parquet")
+    assert intake.read_csv_records(spark, str(tmp_path)).count() > 0
+    assert intake.clean_rows(spark, str(tmp_path)).count() > 0
