@@ -307,7 +307,7 @@ def ingest_and_promote_all(spark: SparkSession, tables_dir: str, prefix: str = "
             run_promotion(target, store.read(fam), fam, ts)
         except Exception as exc:  # other families still promote; the run fails below
             errors.append(f"{fam}: {exc}")
-        outputs.append(_as_unified_production(target.read(), fam))
+        outputs.append(unified_production(target.read(), fam))
     if errors:
         raise RuntimeError("promotion failed for " + "; ".join(errors))
     out = outputs[0]
@@ -321,7 +321,7 @@ UNIFIED_PRODUCTION = ["family", "id", "production_code", "unit_id", "parent_id",
                       "column_d_stage_a", "comment", "test", "this_is_not_real", "updated_at"]
 
 
-def _as_unified_production(df: DataFrame, family: str) -> DataFrame:
+def unified_production(df: DataFrame, family: str) -> DataFrame:
     spec = PROMOTIONS[family]
     cols = []
     for c in UNIFIED_PRODUCTION:

@@ -434,3 +434,23 @@ def reading_anomaly_model(spark: SparkSession, tables_dir: str, threshold: float
             .select("family", "id", "source_file", "processing_ts", "production_code", "measure", "value",
                     "centre", "scale", F.when(F.col("scale") > 0, score).alias("score"))
             .withColumn("anomalous", F.coalesce(F.abs("score") > F.lit(threshold), F.lit(False))))
+
+
+def ingest_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records per ingest run, family and reason, beside those of the run before.
+
+    Copies that a retried write left count once.  Only the list of runs, one row per
+    run, is put in order as a whole.
+    """
+    group = ["run_ts", "family", "reason"]
+    counts = (Tables(spark, tables_dir).read("quarantine").select(*group, "source_file", "record_no").distinct()
+              .groupBy(*group, "source_file").agg(F.count(F.lit(1)).alias("records"))
+              .groupBy(*group).agg(F.sum("records").alias("records"), F.count(F.lit(1)).alias("files")))
+    runs = counts.select("run_ts").distinct().withColumn("previous_run", F.lag("run_ts").over(Window.orderBy("run_ts")))
+    before = counts.select(F.col("run_ts").alias("previous_run"), F.col("family").alias("f"), F.col("reason").alias("r"),
+                           F.col("records").alias("previous"))
+    now = counts.join(runs, "run_ts").alias("now")
+    joined = now.join(before.alias("before"), (F.col("now.previous_run") == F.col("before.previous_run"))
+                      & F.col("family").eqNullSafe(F.col("f")) & (F.col("reason") == F.col("r")), "left")
+    previous = F.when(F.col("now.previous_run").isNotNull(), F.coalesce("previous", F.lit(0)))
+    return joined.select(*group, "records", "files", previous.alias("previous_records"))

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["bucket_objects", "object_lines", "schema_registry", "stg_cd", "stg_ab", "stg_ef",
-          "prod_cd", "prod_ab", "prod_ef"]
+          "prod_cd", "prod_ab", "prod_ef", "prod_commits", "prod_versions", "quarantine"]
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
