@@ -82,13 +82,13 @@ class StagingStore:
     def read(self, family: str) -> DataFrame:
         """Every load of a family's staging table, in table order."""
         cols = family_columns(self.registry, family)
+        schema = ", ".join(f"{c} {'TIMESTAMP' if c == 'processing_ts' else 'STRING'}" for c in cols)
         parts = []
         if family in self.base:
             parts.append(self.base[family].select(*cols))
         if runs := self.committed(family):
-            parts.append(self.spark.read.option("basePath", self.path(family)).parquet(*runs).select(*cols))
+            parts.append(self.spark.read.schema(schema).option("basePath", self.path(family)).parquet(*runs).select(*cols))
         if not parts:
-            schema = ", ".join(f"{c} {'TIMESTAMP' if c == 'processing_ts' else 'STRING'}" for c in cols)
             return self.spark.createDataFrame([], schema)
         return reduce(DataFrame.unionByName, parts)
 
