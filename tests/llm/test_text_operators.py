@@ -130,6 +130,29 @@ def test_urls_follow_the_longest_rule(spark):
     assert url_filter.judge_urls(df.limit(0)).count() == 0
 
 
+def test_url_scores_come_from_exact_counts_for_many_random_ids(spark):
+    ids = np.random.default_rng(0).integers(0, 36, (6000, 32))
+    urls = [f"http://{('a.com/', 'b.net/es/', 'c.org/')[i % 3]}" + "".join("0123456789abcdefghijklmnopqrstuvwxyz"[c] for c in x) for i, x in enumerate(ids)]
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id LONG, url STRING")
+    trains = [r[0] for r in df.orderBy("page_id").select(F.pmod(F.xxhash64("url"), F.lit(url_filter.FOLDS)) > 0).collect()]
+    grams = lambda u: ((("\0" * 5 + u + "\n")[i - k:i], ("\0" * 5 + u + "\n")[i]) for i in range(5, len(u) + 6) for k in range(6))
+    full, context = (Counter(), Counter()), (Counter(), Counter())
+    for i, u in enumerate(urls):
+        if i % 3 < 2 and trains[i]:
+            full[i % 3].update(grams(u))
+            context[i % 3].update(c for c, _ in grams(u))
+
+    def log_p(model, u):
+        total, p = 0, 1
+        for c, x in grams(u):
+            p = (full[model][c, x] + 2 * (p if c else 1 / 256)) / (context[model][c] + 2)
+            total += np.log(p) if len(c) == 5 else 0
+        return total / (len(u) + 1)
+    got = {r["page_id"]: r["score"] for r in url_filter.judge_urls(df).collect()}
+    assert len(got) == len(urls)
+    assert max(abs(got[i] - log_p(1, urls[i]) + log_p(0, urls[i])) for i in range(0, len(urls), 40)) < 1e-6
+
+
 def test_token_ids_equal_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
     texts = ["", "It's  a test\n\n of   spaces ", "a<|endoftext|> b\0\0c", "ß中文😀 x\x85", "a" * 3000, LONG, "²³ Ⅷ 12ab--=="]
