@@ -83,6 +83,18 @@ def test_languages_of_mixed_text(spark):
     assert {r["lang_pred"] for r in language_id.identify(df, nothing).collect()} == {"und"}
 
 
+def test_a_language_with_few_documents_is_learned_beside_very_long_ones(spark):
+    line = lambda words, i, n: " ".join(words[(i * 7 + k * k + k // 9) % len(words)] + chr(97 + (i + k * k) % 26) for k in range(n)) + ". "
+    long = "".join(line(["bala", "balo", "kabala", "lobal"], i, 50) + str(i) for i in range(30_000))
+    rare = line(["schnick", "schnack", "krisch", "schurz"], 1, 30)
+    train = spark.createDataFrame([(long, "xx"), ("bala balo", "xx"), (rare, "yy")], "text STRING, lang STRING")
+    model = language_id.learn(train)
+    df = spark.createDataFrame([(1, "kabala balo balo"), (2, "krischa schnackb schnickc")], "id LONG, text STRING")
+    assert {r["id"]: r["lang_pred"] for r in language_id.identify(df, model).collect()} == {1: "xx", 2: "yy"}
+    sample = language_id._sample(train, 50, 20)
+    assert Counter(sample["lang"]) == {"xx": 21, "yy": 1} and "bala balo" in set(sample["passage"])
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (1 + i % 7), s, "x", "y") for i, s in enumerate(["a"] * 900 + ["b"] * 300 + [None] * 300)]
     df = spark.createDataFrame(rows, DOCS)
