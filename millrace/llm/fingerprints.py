@@ -3,9 +3,11 @@
 A rolling hash over the last few bytes cuts the text wherever it takes a certain
 value, so cuts depend on the text around them only.  Each piece adds one letter,
 its checksum, to the signature: an edit changes a few letters and leaves the rest.
-How often cuts come is set by the block size, which grows with the text.  A
-fingerprint holds signatures for its block size and the next, so that texts up to
-twice as long can be compared, by the edit distance of their signatures.
+How often cuts come is set by the block size, which grows with the text and is
+halved while a repetitive text gets too few.  A fingerprint holds signatures for
+all block sizes up to twice the one for its length, so that texts up to twice as
+long, and repetitive ones with their edited versions, can be compared, by the edit
+distance of their signatures.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql.types import StringType
 WINDOW = 7           # bytes that decide on a cut
 LEAST_BLOCK = 3
 PIECES = 64          # letters of a signature; the last one covers all that is left of the text
+ENOUGH = PIECES // 2  # letters below which the block size is halved
 LETTERS = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 _STRIPE = 1 << 22    # bytes hashed at a time
 
@@ -35,27 +38,35 @@ def _rolling(data: np.ndarray) -> np.ndarray:
     return (value ^ value >> np.uint32(15)) * np.uint32(0x85EBCA6B) >> np.uint32(4)
 
 
-def _cuts(data: bytes, block: int) -> np.ndarray:
-    """Ends of the pieces for a block size; each is also a possible end for half of it."""
-    raw, found = np.frombuffer(data, np.uint8), []
+def _cuts(data: bytes, blocks: list[int]) -> list[np.ndarray]:
+    """Ends of the first pieces for each block size; the sizes double, and each one's ends are among those before."""
+    raw, found = np.frombuffer(data, np.uint8), [np.zeros(0, np.int64) for _ in blocks]
     for at in range(0, len(raw), _STRIPE):
         before = min(at, WINDOW - 1)
         value = _rolling(raw[at - before:at + _STRIPE])[before:]
-        found.append(np.flatnonzero(value % np.uint32(block) == block - 1) + at + 1)
-    return np.concatenate(found) if found else np.zeros(0, np.int64)
+        ends = np.arange(at + 1, at + 1 + len(value))
+        for i, block in enumerate(blocks):
+            cut = np.flatnonzero(value % np.uint32(block) == block - 1)
+            value, ends = value[cut], ends[cut]
+            found[i] = np.concatenate([found[i], ends[:PIECES - 1 - len(found[i])]])
+    return found
 
 
 def _signature(data: bytes, cuts: np.ndarray) -> str:
-    ends = [*cuts[:PIECES - 1].tolist(), len(data)]
+    ends = [*cuts.tolist(), len(data)]
     return "".join(LETTERS[zlib.crc32(data[a:b]) & 63] for a, b in zip([0, *ends], ends) if a < b)
 
 
 def fingerprint(text: str | None) -> str:
-    """Block size and two signatures, joined by colons."""
-    data, block = (text or "").encode(), LEAST_BLOCK
-    while block * PIECES < len(data):
-        block *= 2
-    return f"{block}:{_signature(data, _cuts(data, block))}:{_signature(data, _cuts(data, 2 * block))}"
+    """Block size and the signatures for LEAST_BLOCK, its double and so on, joined by colons."""
+    data, blocks = (text or "").encode(), [LEAST_BLOCK, 2 * LEAST_BLOCK]
+    while blocks[-2] * PIECES < len(data):
+        blocks.append(2 * blocks[-1])
+    signatures = [_signature(data, cuts) for cuts in _cuts(data, blocks)]
+    own = len(blocks) - 2
+    while own and len(signatures[own]) < ENOUGH:
+        own -= 1
+    return ":".join([str(blocks[own]), *signatures])
 
 
 @F.pandas_udf(StringType())
@@ -68,14 +79,20 @@ def likeness(a: Column, b: Column) -> Column:
     """How alike two fingerprints are, from 0 to 1.
 
     One less the edit distance of the signatures for the same block size, as a share of
-    the longer one; 0 where the block sizes are further apart than a factor of two.
+    the longer one; 0 where the texts' lengths call for block sizes further apart than a
+    factor of two.  Of the block sizes up to the larger of the two, the largest counts at
+    which both signatures have a quarter of their letters, else the least.
     Unrelated texts get about 0.1, as letters agree by chance.  Null if either is.
     """
-    block_a, block_b = (F.split_part(x, F.lit(":"), F.lit(1)).cast("long") for x in (a, b))
-    fine_a, fine_b = (F.split_part(x, F.lit(":"), F.lit(2)) for x in (a, b))
-    coarse_a, coarse_b = (F.split_part(x, F.lit(":"), F.lit(3)) for x in (a, b))
-    alike = lambda x, y: 1 - F.levenshtein(x, y) / F.greatest(F.length(x), F.length(y), F.lit(1))
-    return (F.when(a == b, 1.0).when(block_a == block_b, alike(fine_a, fine_b))
-            .when(block_a == 2 * block_b, alike(fine_a, coarse_b))
-            .when(2 * block_a == block_b, alike(coarse_a, fine_b))
+    part_a, part_b = F.split(a, ":"), F.split(b, ":")
+    larger = F.greatest(F.get(part_a, F.lit(0)).cast("long"), F.get(part_b, F.lit(0)).cast("long"))
+    # Pairs of signatures for the same block size, the least one first.
+    upto = F.round(F.log2(larger / LEAST_BLOCK)).cast("int") + 1
+    shared = F.least(F.size(part_a) - 1, F.size(part_b) - 1, upto)
+    pairs = F.arrays_zip(F.slice(part_a, 2, shared).alias("x"), F.slice(part_b, 2, shared).alias("y"))
+    usable = lambda p, i: (i == 0) | (F.least(F.length(p["x"]), F.length(p["y"])) >= PIECES // 4)
+    best = F.element_at(F.filter(pairs, usable), -1)
+    x, y = best["x"], best["y"]
+    alike = 1 - F.levenshtein(x, y) / F.greatest(F.length(x), F.length(y), F.lit(1))
+    return (F.when(a == b, 1.0).when(F.abs(F.size(part_a) - F.size(part_b)) <= 1, alike)
             .when(a.isNotNull() & b.isNotNull(), 0.0))

@@ -114,6 +114,15 @@ def test_fingerprints_follow_edits(spark):
     assert same == 1 and near > 0.9 and far < 0.4 and empty == 1
 
 
+def test_repetitive_texts_are_like_their_edited_versions_only(spark):
+    texts = [(w + " ") * (24_000 // (len(w) + 1)) for w in ("over and over again", "the same words once more", "nothing new in this line", "round it goes")]
+    rows = [(i, t, t[:18_000] + LONG[:6000], texts[i - 1]) for i, t in enumerate(texts)]
+    fp, like = fingerprints.document_fingerprint, fingerprints.likeness
+    df = spark.createDataFrame(rows, "id LONG, a STRING, edited STRING, other STRING")
+    got = df.select(like(fp("a"), fp("edited")).alias("near"), like(fp("a"), fp("other")).alias("far")).collect()
+    assert all(r["near"] > 0.7 and r["far"] < 0.4 for r in got), got
+
+
 def test_near_keys_find_all_fingerprints_within_three_bits():
     rng = np.random.default_rng(0)
     a = rng.integers(-2**63, 2**63 - 1, 3000)
