@@ -18,8 +18,13 @@ from millrace.llm.common import read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language is found; ``lang`` becomes the language found."""
+    """Drop documents in which no language is found; ``lang`` becomes the language found.
+
+    If no document has a language to learn from, all with a letter stay as they are.
+    """
     model = language_id.learn(docs.select("text", "lang"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs, model).where("lang_pred <> 'und'")
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 

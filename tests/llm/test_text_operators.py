@@ -95,6 +95,12 @@ def test_a_language_with_few_documents_is_learned_beside_very_long_ones(spark):
     assert Counter(sample["lang"]) == {"xx": 21, "yy": 1} and "bala balo" in set(sample["passage"])
 
 
+def test_documents_without_any_language_stay(spark):
+    import corpus_pipeline
+    df = spark.createDataFrame([(1, "some words", None), (2, None, None), (3, "12 34", None)], "doc_id LONG, text STRING, lang STRING")
+    assert [tuple(r) for r in corpus_pipeline.keep_known_languages(spark, df, "").collect()] == [(1, "some words", None)]
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (1 + i % 7), s, "x", "y") for i, s in enumerate(["a"] * 900 + ["b"] * 300 + [None] * 300)]
     df = spark.createDataFrame(rows, DOCS)
