@@ -22,6 +22,18 @@ def _turn_hash(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col("pos"), *parts)
 
 
+def _halves() -> list[Column]:
+    low = F.lit(0xFFFFFFFF)
+    return [half for h in map(_turn_hash, (0, 1)) for half in (h.bitwiseAND(low), F.shiftrightunsigned(h, 32))]
+
+
+def lone_turns(turns: DataFrame) -> DataFrame:
+    """Each distinct turn without conv_id as a conversation of its own, with the columns of ``turn_prefixes``."""
+    rows = turns.where("conv_id is null").select("conv_id", "turn", "role", "text").distinct().withColumn("pos", F.lit(1))
+    return rows.select("conv_id", "role", "text", "pos", F.lit(1).cast("long").alias("n_turns"),
+                       *(h.alias(f"p{i}") for i, h in enumerate(_halves())))
+
+
 def turn_prefixes(turns: DataFrame) -> DataFrame:
     """Turns with their position, the conversation's length and the rolling hash up to the turn.
 
@@ -34,13 +46,10 @@ def turn_prefixes(turns: DataFrame) -> DataFrame:
             .withColumn("again", F.lag(same).over(order).eqNullSafe(same))
             .where(~F.col("again")).drop("again")
             .withColumn("pos", F.row_number().over(order)))
-    rows = rows.withColumns({"h0": _turn_hash(0), "h1": _turn_hash(1)})
-    low = F.lit(0xFFFFFFFF)
-    halves = [F.col("h0").bitwiseAND(low), F.shiftrightunsigned("h0", 32),
-              F.col("h1").bitwiseAND(low), F.shiftrightunsigned("h1", 32)]
+    rows = rows.withColumns({f"h{i}": h for i, h in enumerate(_halves())})
     return rows.select("conv_id", "role", "text", "pos",
                        F.count(F.lit(1)).over(Window.partitionBy("conv_id")).alias("n_turns"),
-                       *(F.sum(h).over(order).alias(f"p{i}") for i, h in enumerate(halves)))
+                       *(F.sum(f"h{i}").over(order).alias(f"p{i}") for i in range(4)))
 
 
 def render_turn(role: Column, text: Column) -> Column:
@@ -57,18 +66,22 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     conversations the one with the smallest conv_id stays.
 
     Turns are ordered by number, role and text, nulls last.  A row that repeats
-    another in all four columns counts once.  Rows without conv_id form one
-    conversation.  A null role renders as ``unknown``, a null text as empty.
+    another in all four columns counts once.  Each distinct row without
+    conv_id is a conversation of its own.  A null role renders as ``unknown``, a null text as empty.
     Other columns are ignored.  An empty table gives an empty result.
     """
-    rows = turn_prefixes(turns)
-    whole = (rows.where("pos = n_turns").groupBy(*PREFIX)
+    rows, lone = turn_prefixes(turns.where("conv_id is not null")), lone_turns(turns)
+    whole = (rows.unionByName(lone).where("pos = n_turns").groupBy(*PREFIX)
              .agg(F.min("conv_id").alias("keep_id"), F.count(F.lit(1)).alias("copies")))
     inner = rows.where("pos < n_turns").select(*PREFIX).distinct()
-    maximal = whole.join(inner, PREFIX, "left_anti").select("keep_id", "copies")
-    kept = rows.join(maximal, F.col("conv_id").eqNullSafe(F.col("keep_id")))
+    maximal = whole.join(inner, PREFIX, "left_anti")
+    kept = rows.join(maximal.select("keep_id", "copies"), F.col("conv_id") == F.col("keep_id"))
     turn = F.struct("pos", render_turn(F.col("role"), F.col("text")).alias("piece"))
     ordered = F.sort_array(F.collect_list(turn))
+    # A lone turn stays where no logged conversation has the same text.
+    alone = (lone.dropDuplicates(PREFIX).join(maximal.where("keep_id is null"), PREFIX)
+             .select("conv_id", "n_turns", "copies", render_turn(F.col("role"), F.col("text")).alias("text")))
     return (kept.groupBy("conv_id")
             .agg(F.max("n_turns").alias("n_turns"), F.max("copies").alias("copies"), ordered.alias("turns"))
-            .select("conv_id", "n_turns", "copies", F.array_join("turns.piece", "").alias("text")))
+            .select("conv_id", "n_turns", "copies", F.array_join("turns.piece", "").alias("text"))
+            .unionByName(alone))

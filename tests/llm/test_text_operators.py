@@ -34,6 +34,13 @@ def test_maximal_conversations_are_rendered_once(spark):
     assert chat.format_conversations(df.limit(0)).count() == 0
 
 
+def test_turns_without_conversation_stand_alone(spark):
+    turns = [(None, i % 3, "user", f"made up {i % 5}") for i in range(60)] + [(1, 0, "user", "made up 0"), (2, 0, "user", "made up 1"), (2, 1, "user", "more")]
+    df = spark.createDataFrame(turns, "conv_id LONG, turn INT, role STRING, text STRING")
+    got = sorted((r["conv_id"] or 0, r["n_turns"], r["copies"], r["text"].count("made up")) for r in chat.format_conversations(df).collect())
+    assert got == [(0, 1, 3, 1)] * 3 + [(1, 1, 4, 1), (2, 2, 1, 1)]
+
+
 def test_common_lines_go_from_all_documents(docs):
     out = line_dedup.drop_common_lines(docs, min_docs=3)
     key = lambda x: x.strip(" \t\n\x0b\x0c\r").lower()
