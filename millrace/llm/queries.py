@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import bpe, chat, exact_dedup, language_id, line_dedup, mixing, simhash, url_filter, warc
+from millrace.llm import alignment, bpe, chat, exact_dedup, language_id, line_dedup, main_text, mixing, simhash, url_filter, warc
 from millrace.llm.common import read_table
 
 
@@ -67,3 +67,19 @@ def tokenized_documents(spark: SparkSession, folder: str, tokenizer_file: str |
     docs = bpe.encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"), file)
     return docs.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each page."""
+    return main_text.extract_main_text(read_table(spark, folder, "pages"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document.
+
+    Both files, ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``, lie in ``tokenizer_dir``,
+    by default the folder TOKENIZER_DIR names.
+    """
+    root = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = [os.path.join(root, f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.alignment_statistics(read_table(spark, folder, "documents"), *files)
