@@ -13,10 +13,12 @@ needs the whole table of pairs.
 from __future__ import annotations
 
 import hashlib
+import json
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +34,10 @@ from millrace.llm.common import stored
 
 BATCH_BYTES = 1 << 20    # text aligned at a time
 BLOCK_BYTES = 1 << 24    # text whose pairs are counted together
-REMEMBERED = 1 << 22     # token ids of remembered windows
+REMEMBERED = 6_000_000   # token ids of remembered windows
 LONG_RUN = 100_000       # white space in a row at which the fast tokenizer's pattern search gives up
 PAIR_BITS = 31           # a pair of ids in one number
+B_MARK = 1 << 31         # tells ids by the second tokenizer from those by the first
 _LONG_SPACE = regex.compile("[%s]{%d}" % (SPACE, LONG_RUN))
 
 
@@ -51,18 +54,13 @@ class Aligned:
     of: np.ndarray
 
 
-def _ids(parts: list[np.ndarray]) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.int64), *parts]).astype(np.int64)
-
-
 class Aligner:
     """A byte-level BPE tokenizer (A) beside a sentence-piece one (B)."""
 
     def __init__(self, bpe_file: str, piece_model: bytes):
-        self.file, a_bytes = bpe_file, token_bytes(bpe_file)
-        plain = vocabulary(bpe_file)
-        special = set(plain.special.values())
-        made = [merge & 0xFFFFFF for merge in sorted(plain.ranks.values())]
+        self.file, a_bytes, spec = bpe_file, token_bytes(bpe_file), json.loads(bpe_file)
+        special = {t["id"] for t in spec["added_tokens"]}
+        made = [spec["model"]["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in spec["model"]["merges"]]
         if made != sorted(made):
             raise ValueError("token ids do not follow the order of merges")
         self.a = tiktoken.Encoding("a", pat_str=WORDS.pattern, special_tokens={},
@@ -77,86 +75,103 @@ class Aligner:
             for i, t in tokens.items():
                 sizes[i], spaced[i] = len(t), t[:1] == b" "
             self.tables.append((tokens, sizes, spaced))
+        self.names = [*map(str, range(max(map(len, (sizes for _, sizes, _ in self.tables)))))]
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[tuple[bytes, bytes], int] = {}
+        self.known: dict[bytes, int] = {}
         self.held = 0
+        self.wrong: set[int] = set()
         self.groups: list[str] = []
         self.n_groups, self.links, self.ends = array("q"), array("q"), array("q", [0])
 
-    def encode_a(self, text: str) -> list[int]:
+    def encode_a(self, text: str) -> np.ndarray:
         """Ids by A; strings that name special tokens are ordinary text."""
         if len(text) < LONG_RUN or not _LONG_SPACE.search(text):
-            return self.a.encode_ordinary(text)
+            return self.a.encode_to_numpy(text, disallowed_special=())
         own = vocabulary(self.file)
-        return [i for w in WORDS.findall(text) for i in (own.merge(w.encode()) if w.isspace() else self.a.encode_ordinary(w))]
-
-    def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Ids of each text by A and B; none where the tokens of either do not give the text back."""
-        full = [(i, t) for i, t in enumerate(texts) if t]
-        out = [np.zeros(0, np.int64) for _ in texts], [np.zeros(0, np.int64) for _ in texts]
-        (a_bytes, _, _), (b_bytes, _, _) = self.tables
-        for (i, text), b in zip(full, self.b.encode([t for _, t in full], num_threads=1)):
-            data, a = (" " + text).encode(), self.encode_a(" " + text)
-            if b"".join(map(a_bytes.__getitem__, a)) == data == b"".join(map(b_bytes.__getitem__, b)):
-                out[0][i], out[1][i] = np.array(a, np.int64), np.array(b, np.int64)
-        return out
+        return np.array([i for w in WORDS.findall(text) for i in (own.merge(w.encode()) if w.isspace() else self.a.encode_ordinary(w))])
 
     def align(self, texts: list[str | None]) -> Aligned:
+        """Tokens of the texts and the windows they make; none for a text that B's tokens do not give back."""
         if self.held > REMEMBERED:
             self.forget()
-        starts, cuts, packed, counts = [], [], [], []
-        for (_, sizes, spaced), parts in zip(self.tables, self.encode(texts)):
-            ids = _ids(parts)
-            begin = np.cumsum(sizes[ids]) - sizes[ids]
-            counts.append(np.array([len(p) for p in parts], np.int64))
-            first = (np.cumsum(counts[-1]) - counts[-1])[counts[-1] > 0]
-            may = spaced[ids]
-            may[first] = True
-            starts.append((begin, may, first))
-            packed.append(ids.astype(np.uint32).tobytes())
-        # Places where a token that starts with a space, or a text, begins in both.
-        (begin_a, may_a, first), (begin_b, may_b, _) = starts
-        at_a, at_b = np.flatnonzero(may_a), np.flatnonzero(may_b)
-        common, in_a, in_b = np.intersect1d(begin_a[at_a], begin_b[at_b], assume_unique=True, return_indices=True)
-        for at, inside, ids in ((at_a, in_a, packed[0]), (at_b, in_b, packed[1])):
-            cuts.append([*(4 * at[inside]).tolist(), len(ids)])
-        (a, b), (ca, cb) = packed, cuts
-        keys = [(a[i:j], b[k:m]) for i, j, k, m in zip(ca, ca[1:], cb, cb[1:])]
-        if new := [k for k in dict.fromkeys(keys) if k not in self.known]:
-            self.learn(new)
-        windows = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
-        texts_with = np.flatnonzero(counts[0])
-        return Aligned(*counts, windows, texts_with[np.searchsorted(begin_a[first], common, "right") - 1])
-
-    def learn(self, keys: list[tuple[bytes, bytes]]) -> None:
+        of = np.array([i for i, t in enumerate(texts) if t], np.int64)
+        a, b = [self.encode_a(" " + texts[i]) for i in of.tolist()], self.b.encode([texts[i] for i in of.tolist()], num_threads=1)
+        counts = [np.array([*map(len, part)], np.int64) for part in (a, b)]
+        ids = [np.concatenate([[], *a]).astype(np.int64), np.fromiter(chain.from_iterable(b), np.int64, counts[1].sum())]
+        while True:
+            ends = [np.cumsum(sizes[i]) for (_, sizes, _), i in zip(self.tables, ids)]
+            length = [np.diff(e[np.cumsum(n) - 1], prepend=0) if len(n) else n for e, n in zip(ends, counts)]
+            good = length[0] == length[1]
+            if good.all():
+                windows, owner = self.windows(ids, ends, counts)
+                bad = [w in self.wrong for w in windows.tolist()] if self.wrong else []
+                if not any(bad):
+                    break
+                good[owner[bad]] = False
+            ids = [i[np.repeat(good, n)] for i, n in zip(ids, counts)]
+            of, counts = of[good], [n[good] for n in counts]
+        totals = np.zeros((2, len(texts)), np.int64)
+        totals[:, of] = counts
+        return Aligned(*totals, windows, of[owner])
+
+    def windows(self, ids: list[np.ndarray], ends: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of each window of texts that lie one after the other, and the place of its text.
+
+        A window begins with a text, and where a token that starts with a space begins in both.
+        """
+        at = []
+        for i, end, count, (_, sizes, spaced) in zip(ids, ends, counts, self.tables):
+            may = spaced[i]
+            may[np.cumsum(count) - count] = True
+            at.append((np.flatnonzero(may), (end - sizes[i])[may]))
+        (at_a, begin_a), (at_b, begin_b) = at
+        shared = np.zeros(ends[0][-1] if len(ends[0]) else 0, bool)
+        shared[begin_a] = True
+        in_b = shared[begin_b]
+        common, at_b = begin_b[in_b], at_b[in_b]
+        at_a = at_a[np.searchsorted(begin_a, common)]
+        # The ids of a window by A, then those by B, which are marked.
+        n_a, n_b = np.diff(at_a, append=len(ids[0])), np.diff(at_b, append=len(ids[1]))
+        both = np.empty(len(ids[0]) + len(ids[1]), np.uint32)
+        both[np.arange(len(ids[0])) + np.repeat(at_b, n_a)] = ids[0]
+        both[np.arange(len(ids[1])) + np.repeat(at_a + n_a, n_b)] = ids[1] | B_MARK
+        packed, cuts = both.tobytes(), [*(4 * (at_a + at_b)).tolist(), 4 * len(both)]
+        keys = [packed[i:j] for i, j in zip(cuts, cuts[1:])]
+        found = [*map(self.known.get, keys)]
+        if None in found:
+            self.learn([*dict.fromkeys(k for k, f in zip(keys, found) if f is None)])
+            found = [*map(self.known.__getitem__, keys)]
+        return np.array(found, np.int64), np.searchsorted(np.cumsum(counts[0]), at_a, "right")
+
+    def learn(self, keys: list[bytes]) -> None:
         """Line up the tokens of new windows, all at once, and remember their groups and links."""
-        ids, ends, n = [], [], []
-        for side, (_, sizes, _) in enumerate(self.tables):
-            ids.append(np.frombuffer(b"".join(k[side] for k in keys), np.uint32).astype(np.int64))
-            ends.append(np.cumsum(sizes[ids[-1]]))
-            n.append(np.array([len(k[side]) // 4 for k in keys]))
+        both = np.frombuffer(b"".join(keys), np.uint32).astype(np.int64)
+        of = np.repeat(np.arange(len(keys)), [len(k) // 4 for k in keys])
+        is_b = both >= B_MARK
+        ids, window = (both[~is_b], both[is_b] - B_MARK), of[~is_b]
+        ends = [np.cumsum(sizes[i]) for (_, sizes, _), i in zip(self.tables, ids)]
+        data = [b"".join(map(tokens.__getitem__, i.tolist())) for (tokens, _, _), i in zip(self.tables, ids)]
+        if data[0] != data[1]:   # B changed some letters
+            stops = np.cumsum(np.bincount(window, self.tables[0][1][ids[0]], len(keys)).astype(np.int64)).tolist()
+            self.wrong |= {len(self.groups) + w for w, (i, j) in enumerate(zip([0, *stops], stops)) if data[0][i:j] != data[1][i:j]}
         # Between two neighbouring token ends lies one link.
         places = np.union1d(*ends)
         a, b = (np.searchsorted(e, places) for e in ends)
-        window = np.repeat(np.arange(len(keys)), n[0])
-        n_links = np.bincount(window[a], minlength=len(keys))
-        self.ends.frombytes((np.cumsum(n_links) + len(self.links)).tobytes())
+        self.ends.frombytes((np.cumsum(np.bincount(window[a], minlength=len(keys))) + len(self.links)).tobytes())
         self.links.frombytes((ids[0][a] << PAIR_BITS | ids[1][b]).tobytes())
         # A group ends where tokens of both end.  Its ids by A come before those by B.
         shared = np.intersect1d(*ends, assume_unique=True)
         self.n_groups.frombytes(np.bincount(window[np.searchsorted(ends[0], shared)], minlength=len(keys)).tobytes())
-        part = np.concatenate([2 * np.searchsorted(shared, ends[0]), 2 * np.searchsorted(shared, ends[1]) + 1])
+        part = np.empty(len(both), np.int64)
+        part[~is_b], part[is_b] = 2 * np.searchsorted(shared, ends[0]), 2 * np.searchsorted(shared, ends[1]) + 1
         order = np.argsort(part, kind="stable")
         part = part[order]
-        opens = np.diff(part, prepend=-1) > 0
-        stops = np.cumsum(n[0] + n[1])
-        kind = np.where(~opens, 1, np.where(part % 2, 2, 3))
-        kind[stops - n[0] - n[1]] = 0
-        marks = ("", ",", "|", ";")
-        words = [marks[k] + str(i) for k, i in zip(kind.tolist(), np.concatenate(ids)[order].tolist())]
-        stops = stops.tolist()
+        mark = np.where(np.diff(part, prepend=-1) == 0, 1, np.where(part % 2, 2, 3))
+        mark[np.flatnonzero(np.diff(of, prepend=-1))] = 0
+        marks, stops = ("", ",", "|", ";"), np.cumsum(np.bincount(of)).tolist()
+        words = [marks[m] + self.names[i] for m, i in zip(mark.tolist(), (both[order] & (B_MARK - 1)).tolist())]
         self.known.update(zip(keys, range(len(self.groups), len(self.groups) + len(keys))))
         self.groups += ["".join(words[i:j]) for i, j in zip([0, *stops], stops)]
         self.held += len(words)
