@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import string
 import zlib
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 WINDOW = 7           # bytes that decide on a cut
 LEAST_BLOCK = 3
@@ -69,10 +70,32 @@ def fingerprint(text: str | None) -> str:
     return ":".join([str(blocks[own]), *signatures])
 
 
-@F.pandas_udf(StringType())
-def document_fingerprint(texts: pd.Series) -> pd.Series:
+@lru_cache(4)
+def _remembered(text: str | None) -> str:
+    """Fingerprint of a text that may come again at once, as where each row has the next one's text."""
+    return fingerprint(text)
+
+
+@F.arrow_udf(StringType())
+def document_fingerprint(texts: pa.Array) -> pa.Array:
     """Fingerprint of each whole text.  A null text counts as empty; equal texts get equal fingerprints."""
-    return pd.Series([fingerprint(t) for t in texts], dtype=object)
+    return pa.array((_remembered(t.as_py()) for t in texts), pa.string())
+
+
+@F.arrow_udf(ArrayType(StringType()))
+def _fingerprints(*columns: pa.Array) -> pa.Array:
+    return pa.array(([_remembered(t.as_py()) for t in row] for row in zip(*columns)), pa.list_(pa.string()))
+
+
+def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """The rows of ``docs`` with fingerprints of several text columns, all made in one pass.
+
+    ``columns`` names the new column of each text column.  The texts themselves are left
+    out, so that no later step moves them.  Columns that have a new one's name are replaced.
+    """
+    own = [c for c in docs.columns if c not in columns and c not in columns.values()]
+    rows = docs.select(F.struct(*own).alias("row"), _fingerprints(*columns).alias("made"))
+    return rows.select("row.*", *[F.get("made", F.lit(i)).alias(c) for i, c in enumerate(columns.values())])
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -81,7 +104,13 @@ def likeness(a: Column, b: Column) -> Column:
     One less the edit distance of the signatures for the same block size, as a share of
     the longer one; 0 where the texts' lengths call for block sizes further apart than a
     factor of two.  Of the block sizes up to the larger of the two, the largest counts at
-    which both signatures have a quarter of their letters, else the least.
+    which both signatures have a quarter of their letters, else the least.  More than three
+    equal letters in a row count as three.
+
+    Where that leaves less than half of a signature, the text repeats itself, and a few of
+    its places make most of the letters.  Then the two next smaller block sizes are tried as
+    well and the best result counts.
+
     Unrelated texts get about 0.1, as letters agree by chance.  Null if either is.
     """
     part_a, part_b = F.split(a, ":"), F.split(b, ":")
@@ -90,9 +119,11 @@ def likeness(a: Column, b: Column) -> Column:
     upto = F.round(F.log2(larger / LEAST_BLOCK)).cast("int") + 1
     shared = F.least(F.size(part_a) - 1, F.size(part_b) - 1, upto)
     pairs = F.arrays_zip(F.slice(part_a, 2, shared).alias("x"), F.slice(part_b, 2, shared).alias("y"))
-    usable = lambda p, i: (i == 0) | (F.least(F.length(p["x"]), F.length(p["y"])) >= PIECES // 4)
-    best = F.element_at(F.filter(pairs, usable), -1)
-    x, y = best["x"], best["y"]
-    alike = 1 - F.levenshtein(x, y) / F.greatest(F.length(x), F.length(y), F.lit(1))
-    return (F.when(a == b, 1.0).when(F.abs(F.size(part_a) - F.size(part_b)) <= 1, alike)
+    usable = F.filter(pairs, lambda p, i: (i == 0) | (F.least(F.length(p["x"]), F.length(p["y"])) >= PIECES // 4))
+    short = lambda s: F.regexp_replace(s, r"(.)\1{3,}", "$1$1$1")
+    tried = F.transform(F.slice(F.reverse(usable), 1, 3), lambda p: F.struct(short(p["x"]).alias("x"), short(p["y"]).alias("y")))
+    alike = F.transform(tried, lambda p: 1 - F.levenshtein(p["x"], p["y"]) / F.greatest(F.length(p["x"]), F.length(p["y"]), F.lit(1)))
+    first = F.get(tried, F.lit(0))
+    repeats = F.least(F.length(first["x"]), F.length(first["y"])) < ENOUGH
+    return (F.when(a == b, 1.0).when(F.abs(F.size(part_a) - F.size(part_b)) <= 1, F.when(repeats, F.array_max(alike)).otherwise(F.get(alike, F.lit(0))))
             .when(a.isNotNull() & b.isNotNull(), 0.0))
