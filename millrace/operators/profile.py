@@ -87,13 +87,15 @@ def file_profile(listing: DataFrame, parsed: ParsedFiles, registry: Registry) ->
             .withColumn("rows_read", F.when(F.col("readable"), rows_read))
             .withColumn("header_width", F.size("header")))
 
-    # Column types per header position; positions no record reaches are all null.
+    # Column types per header position; positions no record reaches are all null.  A
+    # file without records says nothing about its columns: they are text.
     def col_type(i):
         stat = F.get(F.filter("cols", lambda s: s["col_pos"] == i + 1), F.lit(0))
         nulls = F.col("rows_read") - F.coalesce(stat["nonnull"], F.lit(0))
-        return inferred_type(nulls, F.coalesce(stat["bad_int"], F.lit(0)),
-                             F.coalesce(stat["bad_float"], F.lit(0)),
-                             F.coalesce(stat["bad_bool"], F.lit(0)))
+        found = inferred_type(nulls, F.coalesce(stat["bad_int"], F.lit(0)),
+                              F.coalesce(stat["bad_float"], F.lit(0)),
+                              F.coalesce(stat["bad_bool"], F.lit(0)))
+        return F.when(F.col("rows_read") == 0, F.lit("text")).otherwise(found)
 
     prof = prof.withColumn("types", F.when(F.col("readable"),
                                            F.transform("header", lambda h, i: col_type(i))))

@@ -153,7 +153,7 @@ def ingest_to_staging(spark: SparkSession, tables_dir: str, prefix: str = "raw/"
     The rows are in the unified staging columns.
     """
     root = new_work_dir(spark, "ingest-to-staging")
-    store = _store(spark, Tables(spark, tables_dir), root)
+    store = staging_store(spark, Tables(spark, tables_dir), root)
     return run_ingest(_ingest(spark, tables_dir, prefix, run_ts), store, report_path=f"{root}/ingest_report").staged
 
 
@@ -225,7 +225,8 @@ def approx_top_codes(spark: SparkSession, tables_dir: str, prefix: str = "raw/",
 
 # ---------------------------------------------------------------- jobs that write
 
-def _store(spark, t: Tables, root: str) -> StagingStore:
+def staging_store(spark: SparkSession, t: Tables, root: str) -> StagingStore:
+    """The folder's staging tables as they are, with what jobs write under ``root``."""
     return StagingStore(spark, f"{root}/staging", t.registry,
                         base={fam: t.staging(fam) for fam in STAGING_TABLES})
 
@@ -241,7 +242,7 @@ def append_staging(spark: SparkSession, tables_dir: str, prefix: str = "raw/",
     """
     t = Tables(spark, tables_dir)
     root = work_dir or new_work_dir(spark, "append-staging")
-    store = _store(spark, t, root)
+    store = staging_store(spark, t, root)
     ing = Ingest(t.objects, t.lines, t.registry, resolve_run_ts(t, run_ts), prefix)
     run_ingest(ing, store, report_path=f"{root}/ingest_report")
     return store.read_all(measures_as_double=True)
@@ -264,7 +265,7 @@ def incremental_ingest_since(spark: SparkSession, tables_dir: str, prefix: str =
         since = _read_mark(spark, mark_path) or _midpoint(listing_ops.list_csv_files(t.objects, prefix),
                                                            "last_modified")
     ing = Ingest(t.objects, t.lines, t.registry, resolve_run_ts(t, run_ts), prefix, since=since)
-    result = run_ingest(ing, _store(spark, t, root), report_path=f"{root}/ingest_report")
+    result = run_ingest(ing, staging_store(spark, t, root), report_path=f"{root}/ingest_report")
     newest = ing.profile.agg(F.max("last_modified").alias("m")).first()["m"]
     if newest is not None:
         _write_mark(spark, mark_path, newest)
@@ -276,12 +277,12 @@ def resume_ingest_after_stop(spark: SparkSession, tables_dir: str, prefix: str =
     """Stage only the files no staging table holds yet, so each is staged once.
 
     A file is done when it is a source_file of any staging table, the given
-    ones or those appended under ``work_dir``.
+    ones or those appended under ``work_dir``, or was one before its rows were retired.
     """
     t = Tables(spark, tables_dir)
     root = work_dir or new_work_dir(spark, "resume-ingest")
-    store = _store(spark, t, root)
-    done = store.read_all().select("source_file").distinct()
+    store = staging_store(spark, t, root)
+    done = store.staged_files()
     ing = Ingest(t.objects, t.lines, t.registry, resolve_run_ts(t, run_ts), prefix, skip_files=done)
     return run_ingest(ing, store, report_path=f"{root}/ingest_report").staged
 
@@ -297,7 +298,7 @@ def ingest_and_promote_all(spark: SparkSession, tables_dir: str, prefix: str = "
     t = Tables(spark, tables_dir)
     ts = resolve_run_ts(t, run_ts)
     root = work_dir or new_work_dir(spark, "nightly")
-    store = _store(spark, t, root)
+    store = staging_store(spark, t, root)
     run_ingest(Ingest(t.objects, t.lines, t.registry, ts, prefix), store,
                report_path=f"{root}/ingest_report")
     outputs, errors = [], []

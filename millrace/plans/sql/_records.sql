@@ -58,7 +58,8 @@ cstat AS (
   FROM cells GROUP BY source_file, col_pos),
 ctype AS (
   SELECT h.source_file, h.col_pos, s.first_value,
-         CASE WHEN coalesce(s.nulls, 0) = 0 AND coalesce(s.bad_int, 0) = 0 THEN 'integer'
+         CASE WHEN h.n_data = 0 THEN 'text'
+              WHEN coalesce(s.nulls, 0) = 0 AND coalesce(s.bad_int, 0) = 0 THEN 'integer'
               WHEN coalesce(s.bad_float, 0) = 0 THEN 'float'
               WHEN coalesce(s.nulls, 0) = 0 AND coalesce(s.bad_bool, 0) = 0 THEN 'boolean'
               ELSE 'text' END AS inferred_type

@@ -10,6 +10,8 @@ mixing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "version="
@@ -34,6 +36,33 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def write_new(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file so that readers see all of it or none; fails if ``path`` is there."""
+    target, fs = _fs(spark, path)
+    half = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.part")
+    out = fs.create(half, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if fs.exists(target) or not fs.rename(half, target):
+        raise FileExistsError(f"another writer made {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    p, fs = _fs(spark, path)
+    source = fs.open(p)
+    try:
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files right under ``path`` (empty when it does not exist)."""
+    p, fs = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()] if fs.exists(p) else []
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
