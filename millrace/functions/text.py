@@ -19,6 +19,7 @@ CODE_PATTERN = r"^[A-Z]{2}\p{Nd}{3}\z"
 # Number shapes used by type inference (ASCII digits).
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 FLOAT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+SHORT_NUMBER_PATTERN = r"^(-?[1-9][0-9]*|0|-?(0|[1-9][0-9]*)\.[0-9]*[1-9])\z"
 BOOLEAN_TEXTS = ["True", "true", "TRUE", "False", "false", "FALSE"]
 TRUE_TEXTS = ["True", "true", "TRUE"]
 
@@ -72,4 +73,5 @@ def canonical_number_text(v: Column) -> Column:
     short = F.regexp_replace(F.regexp_replace(plain, r"^\+", ""), r"^(-?)0*(?=[0-9])", "$1")
     short = F.when(F.instr(short, ".") > 0, F.regexp_replace(short, r"\.?0*\z", "")).otherwise(short)
     short = F.regexp_replace(short, r"^(-?)(?=\.)", "$10")
-    return F.when(plain.isNull(), d.cast("string")).when(d == 0, F.lit("0")).otherwise(short)
+    # Most numbers are written that way already, which one search tells.
+    return F.when(v.rlike(SHORT_NUMBER_PATTERN), v).when(plain.isNull(), d.cast("string")).when(d == 0, F.lit("0")).otherwise(short)

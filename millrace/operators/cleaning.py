@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +21,12 @@ def drop_duplicate_rows(valid: DataFrame, compared: list[str]) -> DataFrame:
     Columns compare by their inferred type: numbers as numbers (7, 7.0 and 007
     are equal), booleans as truth values, text exactly, null equal to null; this
     is equality of the typed-text columns ``compared``.  Records of different
-    files never match.  A grouping with map-side partial aggregation, so a file
-    with many copies of one row is combined before the shuffle.  copies counts
-    the group; the other columns are taken from the first record.
+    files never match.  A grouping of plain numbers with map-side partial
+    aggregation, so a file with many copies of one row is combined before the
+    shuffle.  record_no and first_line are the first record's; copies counts the group.
     """
-    keep = [c for c in valid.columns if c not in ("source_file", "family", "record_no", *compared)]
     return (valid.groupBy("source_file", "family", *compared)
-            .agg(F.min(F.struct("record_no", *keep)).alias("_first"), F.count(F.lit(1)).alias("copies"))
-            .select("source_file", "family", *compared, "_first.*", "copies"))
+            .agg(F.min("record_no").alias("record_no"), F.min("first_line").alias("first_line"), F.count(F.lit(1)).alias("copies")))
 
 
 def drop_null_rows(kept: DataFrame, flag: str = "incomplete") -> DataFrame:
@@ -38,16 +34,9 @@ def drop_null_rows(kept: DataFrame, flag: str = "incomplete") -> DataFrame:
     return kept.where(~F.col(flag))
 
 
-def clean_rows(valid: DataFrame, compared: list[str], run_ts: dt.datetime) -> DataFrame:
-    """Drop repeats, then incomplete rows, and stamp survivors with the run time."""
-    return (drop_null_rows(drop_duplicate_rows(valid, compared))
-            .withColumn("processing_ts", F.lit(run_ts).cast("timestamp")))
-
-
-def valid_counts(conformed: DataFrame) -> DataFrame:
-    """Per accepted file: records passing the code filter (0 when none)."""
-    return (conformed.groupBy("source_file")
-            .agg(F.count_if(F.col("valid_code")).alias("valid_rows")))
+def valid_counts(kept: DataFrame) -> DataFrame:
+    """Per file: records passing the code filter; no row for a file without any."""
+    return kept.groupBy("source_file").agg(F.sum("copies").alias("valid_rows"))
 
 
 def skip_empty_files(counts: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Intermediate tables that several branches of a job read."""
+"""Intermediate tables that several branches of a job read, and how rows are spread over cores."""
 
 from __future__ import annotations
 
@@ -17,3 +17,13 @@ def materialized(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(table: DataFrame, column: str) -> DataFrame:
+    """A stored table's rows dealt to all cores by ``column``, if it is read in fewer parts than there are cores.
+
+    A small file is one part, and each later step would run on the few cores that read
+    it.  Large tables come in enough parts and are not moved.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores, column)

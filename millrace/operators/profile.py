@@ -145,7 +145,7 @@ def typed_text(v, t):
 def data_records(parsed: ParsedFiles, profile: DataFrame) -> DataFrame:
     """Data records of readable files, padded to the header width.
 
-    Columns: source_file, record_no, header, raw (field texts, tokens kept,
+    Columns: source_file, record_no, first_line, header, raw (field texts, tokens kept,
     padded with nulls), width, plus the file's decisions.
     """
     files = profile.where(F.col("readable")).select(
@@ -154,7 +154,7 @@ def data_records(parsed: ParsedFiles, profile: DataFrame) -> DataFrame:
     pad = F.array_repeat(F.lit(None).cast("string"),
                          F.greatest(F.col("header_width") - F.col("width"), F.lit(0)))
     return (parsed.records.where(F.col("rec_index") > 1).join(files, "source_file")
-            .select("source_file", (F.col("rec_index") - 1).alias("record_no"), "header",
+            .select("source_file", (F.col("rec_index") - 1).alias("record_no"), "first_line", "header",
                     F.concat("raw", pad).alias("raw"), "width", "header_width", "family",
                     "header_check", "types", "early_status", "code_pos"))
 
@@ -189,22 +189,33 @@ def conformed_records(records: DataFrame, registry: Registry) -> DataFrame:
     cols = []
     for i in range(1, width + 1):
         cols.append(null_if_token(F.get("raw", i - 1)).alias(field(i)))
-    out = accepted.select("source_file", "record_no", "family", "raw", "types", *cols)
-    out = out.select("source_file", "record_no", "family", "raw",
-                     *[field(i) for i in range(1, width + 1)],
+    own = ["source_file", "record_no", "first_line", "family", "raw"]
+    out = accepted.select(*own, "types", *cols)
+    out = out.select(*own, *[field(i) for i in range(1, width + 1)],
                      *[typed_text(F.col(field(i)), F.get("types", i - 1)).alias(typed(i))
                        for i in range(1, width + 1)])
-    code = F.lit(None).cast("string")
-    incomplete = F.lit(None).cast("boolean")
+    return (out.withColumn("production_code", code_value(registry))
+            .withColumn("valid_code", is_valid_code(F.col("production_code")))
+            .withColumn("incomplete", misses_value(registry)))
+
+
+def code_value(registry: Registry, name=field) -> F.Column:
+    """The value at the family's code position, among the columns that ``name`` names by position."""
+    out = F.lit(None).cast("string")
+    for fam in registry.families:
+        out = F.when(F.col("family") == fam, F.col(name(registry.code_position(fam)))).otherwise(out)
+    return out
+
+
+def misses_value(registry: Registry) -> F.Column:
+    """True when any of the family's columns has no value."""
+    out = F.lit(None).cast("boolean")
     for fam in registry.families:
-        code = F.when(F.col("family") == fam, F.col(field(registry.code_position(fam)))).otherwise(code)
         missing = F.lit(False)
         for i in range(1, len(registry.headers[fam]) + 1):
             missing = missing | F.col(typed(i)).isNull()
-        incomplete = F.when(F.col("family") == fam, missing).otherwise(incomplete)
-    return (out.withColumn("production_code", code)
-            .withColumn("valid_code", is_valid_code(F.col("production_code")))
-            .withColumn("incomplete", incomplete))
+        out = F.when(F.col("family") == fam, missing).otherwise(out)
+    return out
 
 
 def family_fields(registry: Registry, prefix: str = "f") -> F.Column:

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators import cleaning
-from millrace.operators.joins import materialized
-from millrace.operators.profile import conformed_records, data_records, file_profile, typed
+from millrace.operators.joins import materialized, spread
+from millrace.operators.profile import code_value, conformed_records, data_records, file_profile, misses_value, typed
 from millrace.operators.staging_rows import STAGED_COLUMNS, with_staging_columns
-from millrace.registry import STAGING_MEASURES, Registry
+from millrace.registry import Registry
 from millrace.sources.objects import list_csv_files, object_lines_of
 from millrace.sources.records import DEFAULT_BLOCK_LINES, ParsedFiles, parse_lines
 
@@ -60,7 +60,7 @@ class Ingest:
     def parsed(self) -> ParsedFiles:
         """Records and per-file line facts, materialised once for every branch."""
         cached: list = []
-        p = parse_lines(object_lines_of(self.lines, self.listing), self.block_lines, keep=cached)
+        p = parse_lines(object_lines_of(spread(self.lines, "line_no"), self.listing), self.block_lines, keep=cached)
         try:
             return ParsedFiles(records=materialized(p.records, "records"),
                                files=materialized(p.files, "file-lines"))
@@ -89,10 +89,14 @@ class Ingest:
 
     @cached_property
     def kept(self) -> DataFrame:
-        """First record of each group of repeats among valid records."""
-        valid = cleaning.filter_valid_codes(self.conformed).select(
-            "source_file", "family", "record_no", "production_code", "incomplete", *self.compared)
-        return cleaning.drop_duplicate_rows(valid, self.compared)
+        """First record of each group of repeats among valid records, materialised once.
+
+        A valid code is text in any file, so the code as typed is the code as read.
+        """
+        valid = cleaning.filter_valid_codes(self.conformed)
+        kept = cleaning.drop_duplicate_rows(valid, self.compared)
+        return materialized(kept.withColumn("production_code", code_value(self.registry, typed))
+                            .withColumn("incomplete", misses_value(self.registry)), "kept-records")
 
     @cached_property
     def cleaned(self) -> DataFrame:
@@ -105,7 +109,7 @@ class Ingest:
 
     @cached_property
     def valid_counts(self) -> DataFrame:
-        return cleaning.valid_counts(self.conformed)
+        return cleaning.valid_counts(self.kept)
 
     @cached_property
     def staged_all(self) -> DataFrame:
@@ -137,22 +141,16 @@ class Ingest:
                   .otherwise(F.lit("loaded")))
         rep = rep.withColumn("status", status)
         loaded = F.col("status") == "loaded"
-        message = (F.when(F.col("status") == "read_error", F.concat(F.lit("Unreadable: "), F.col("read_problem")))
-                   .when(F.col("status") == "missing_code_column",
-                         F.lit("Missing required column: 'Production Code'"))
-                   .when(F.col("status") == "empty_code_column", F.lit("'Production Code' column is empty"))
-                   .when(F.col("status") == "unknown_family",
-                         F.format_string("No schema defined for Production Code prefix '%s'", F.col("prefix")))
-                   .when(F.col("status") == "header_mismatch",
-                         F.format_string("Header mismatch for prefix '%s'. Expected: [%s] Found: [%s]",
-                                         F.col("prefix"), F.array_join("expected", ", "),
-                                         F.array_join("header", ", ")))
-                   .when(F.col("status") == "no_valid_rows", F.lit("No valid records found"))
-                   .when(F.col("status") == "empty_after_cleaning",
-                         F.lit("No complete records left after cleaning"))
-                   .when(F.col("status") == "load_error",
-                         F.concat(F.lit("Staging write failed for "), F.col("stg_table")))
-                   .otherwise(F.concat(F.lit("Data ingested successfully into "), F.col("stg_table"))))
+        of = lambda text, *columns: F.format_string(text, *[F.col(c) for c in columns])
+        message = (F.when(F.col("status") == "read_error", F.col("read_problem"))
+                   .when(F.col("status") == "missing_code_column", of("no code column among %s fields", "header_width"))
+                   .when(F.col("status") == "empty_code_column", of("no code in %s records", "rows_read"))
+                   .when(F.col("status") == "unknown_family", of("no family for first code %s", "first_code"))
+                   .when(F.col("status") == "header_mismatch", of("%s fields, family %s has %s", "header_width", "family", "expected_width"))
+                   .when(F.col("status") == "no_valid_rows", of("no well-formed code in %s records", "rows_read"))
+                   .when(F.col("status") == "empty_after_cleaning", of("each of %s valid records misses a value", "valid_rows"))
+                   .when(F.col("status") == "load_error", of("%s rows could not be written to %s", "rows", "stg_table"))
+                   .otherwise(of("%s of %s records staged", "rows", "rows_read")))
         return rep.select(
             "source_file", "status", "family", "header_action",
             F.col("rows_read").cast("long").alias("rows_read"),
@@ -163,21 +161,19 @@ class Ingest:
             message.alias("message"))
 
     def quarantine(self, report: DataFrame | None = None) -> DataFrame:
-        """Every data record the run did not stage, with the reason."""
+        """Every data record the run did not stage, with its file's family and the reason.
+
+        Only repeats depend on other records: a valid one that is not the first of its group.
+        """
         report = report if report is not None else self.report()
-        status = report.select("source_file", "status")
-        kept = self.kept.select("source_file", "record_no", "incomplete")
-        flags = self.conformed.select("source_file", "record_no", "valid_code")
-        recs = (self.records.select("source_file", "record_no", "raw")
-                .join(status, "source_file")
-                .join(flags, ["source_file", "record_no"], "left")
-                .join(kept, ["source_file", "record_no"], "left"))
-        reason = (F.when(F.col("status") != "loaded", F.col("status"))
-                  .when(~F.col("valid_code"), F.lit("invalid_code"))
-                  .when(F.col("incomplete").isNull(), F.lit("duplicate"))
-                  .when(F.col("incomplete"), F.lit("incomplete")))
-        return (recs.withColumn("reason", reason).where(F.col("reason").isNotNull())
-                .select("source_file", "record_no", "reason", F.col("raw").alias("fields")))
-
-
-MEASURE_TEXTS = [f"{m}_text" for m in STAGING_MEASURES]
+        files = report.select("source_file", "status")
+        out = ["source_file", "record_no", "family", "reason", F.col("raw").alias("fields")]
+        rejected = (self.records.join(files.where("status <> 'loaded'"), "source_file")
+                    .withColumn("reason", F.col("status")))
+        loaded = self.conformed.join(files.where("status = 'loaded'"), "source_file", "left_semi")
+        first = self.kept.select("source_file", "record_no", F.lit(True).alias("first"))
+        valid = loaded.where("valid_code").join(first, ["source_file", "record_no"], "left")
+        reason = F.when(F.col("first").isNull(), F.lit("duplicate")).when(F.col("incomplete"), F.lit("incomplete"))
+        return (rejected.select(*out)
+                .unionByName(loaded.where("not valid_code").withColumn("reason", F.lit("invalid_code")).select(*out))
+                .unionByName(valid.withColumn("reason", reason).where("reason is not null").select(*out)))

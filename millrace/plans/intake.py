@@ -19,9 +19,10 @@ from millrace.operators.profile import family_fields, with_null_tokens
 from millrace.operators.joins import materialized
 from millrace.plans.ingest import Ingest
 from millrace.plans.jobs import run_ingest, run_promotion
-from millrace.registry import PROMOTIONS
+from millrace.registry import PROMOTIONS, Registry
 from millrace.session import new_work_dir
 from millrace.sources import objects as listing_ops
+from millrace.sources.folder import list_folder, read_folder_lines
 from millrace.sources.staging import StagingStore
 from millrace.sources.tables import PRODUCTION_TABLES, STAGING_TABLES, Tables, as_utc, resolve_run_ts
 from millrace.sources.versioned import VersionedTable
@@ -154,7 +155,7 @@ def ingest_to_staging(spark: SparkSession, tables_dir: str, prefix: str = "raw/"
     """
     root = new_work_dir(spark, "ingest-to-staging")
     store = staging_store(spark, Tables(spark, tables_dir), root)
-    return run_ingest(_ingest(spark, tables_dir, prefix, run_ts), store, report_path=f"{root}/ingest_report").staged
+    return run_ingest(_ingest(spark, tables_dir, prefix, run_ts), store, *_logs(root)).staged
 
 
 def ingest_file_report(spark: SparkSession, tables_dir: str, prefix: str = "raw/") -> DataFrame:
@@ -164,7 +165,7 @@ def ingest_file_report(spark: SparkSession, tables_dir: str, prefix: str = "raw/
 
 def quarantine_rejected_rows(spark: SparkSession, tables_dir: str, prefix: str = "raw/") -> DataFrame:
     """Every data record the run does not stage, with the reason, kept as a quarantine table."""
-    return materialized(_ingest(spark, tables_dir, prefix).quarantine(), "quarantine")
+    return materialized(_ingest(spark, tables_dir, prefix).quarantine(), "quarantine").drop("family")
 
 
 def ingest_status_summary(spark: SparkSession, tables_dir: str, prefix: str = "raw/") -> DataFrame:
@@ -225,6 +226,11 @@ def approx_top_codes(spark: SparkSession, tables_dir: str, prefix: str = "raw/",
 
 # ---------------------------------------------------------------- jobs that write
 
+def _logs(root: str) -> tuple[str, str]:
+    """Where a run's report and its rejected records go, next to staging."""
+    return f"{root}/ingest_report", f"{root}/quarantine"
+
+
 def staging_store(spark: SparkSession, t: Tables, root: str) -> StagingStore:
     """The folder's staging tables as they are, with what jobs write under ``root``."""
     return StagingStore(spark, f"{root}/staging", t.registry,
@@ -244,10 +250,24 @@ def append_staging(spark: SparkSession, tables_dir: str, prefix: str = "raw/",
     root = work_dir or new_work_dir(spark, "append-staging")
     store = staging_store(spark, t, root)
     ing = Ingest(t.objects, t.lines, t.registry, resolve_run_ts(t, run_ts), prefix)
-    run_ingest(ing, store, report_path=f"{root}/ingest_report")
+    run_ingest(ing, store, *_logs(root))
     return store.read_all(measures_as_double=True)
 
 
+def ingest_folder(spark: SparkSession, root: str, registry: Registry, run_ts: dt.datetime, prefix: str = "raw/",
+                  work_dir: str | None = None) -> DataFrame:
+    """Ingest the CSV files of a folder tree and trace every staged row to its line.
+
+    source_file is the path below ``root``.  The rows are appended to the family staging
+    tables under ``work_dir``, with the per-file report and the rejected records beside
+    them, and come back with first_line, the number of the line on which each starts.
+    """
+    files = materialized(list_folder(spark, root, prefix), "folder-listing")
+    out = work_dir or new_work_dir(spark, "ingest-folder")
+    ing = Ingest(files, read_folder_lines(files, root), registry, run_ts, prefix)
+    return run_ingest(ing, StagingStore(spark, f"{out}/staging", registry), *_logs(out)).traced
+
+
 def incremental_ingest_since(spark: SparkSession, tables_dir: str, prefix: str = "raw/",
                              since: dt.datetime | None = None, run_ts: dt.datetime | None = None,
                              work_dir: str | None = None) -> DataFrame:
@@ -265,7 +285,7 @@ def incremental_ingest_since(spark: SparkSession, tables_dir: str, prefix: str =
         since = _read_mark(spark, mark_path) or _midpoint(listing_ops.list_csv_files(t.objects, prefix),
                                                            "last_modified")
     ing = Ingest(t.objects, t.lines, t.registry, resolve_run_ts(t, run_ts), prefix, since=since)
-    result = run_ingest(ing, staging_store(spark, t, root), report_path=f"{root}/ingest_report")
+    result = run_ingest(ing, staging_store(spark, t, root), *_logs(root))
     newest = ing.profile.agg(F.max("last_modified").alias("m")).first()["m"]
     if newest is not None:
         _write_mark(spark, mark_path, newest)
@@ -284,7 +304,7 @@ def resume_ingest_after_stop(spark: SparkSession, tables_dir: str, prefix: str =
     store = staging_store(spark, t, root)
     done = store.staged_files()
     ing = Ingest(t.objects, t.lines, t.registry, resolve_run_ts(t, run_ts), prefix, skip_files=done)
-    return run_ingest(ing, store, report_path=f"{root}/ingest_report").staged
+    return run_ingest(ing, store, *_logs(root)).staged
 
 
 def ingest_and_promote_all(spark: SparkSession, tables_dir: str, prefix: str = "raw/",
@@ -299,8 +319,7 @@ def ingest_and_promote_all(spark: SparkSession, tables_dir: str, prefix: str = "
     ts = resolve_run_ts(t, run_ts)
     root = work_dir or new_work_dir(spark, "nightly")
     store = staging_store(spark, t, root)
-    run_ingest(Ingest(t.objects, t.lines, t.registry, ts, prefix), store,
-               report_path=f"{root}/ingest_report")
+    run_ingest(Ingest(t.objects, t.lines, t.registry, ts, prefix), store, *_logs(root))
     outputs, errors = [], []
     for fam, name in PRODUCTION_TABLES.items():
         target = VersionedTable(spark, f"{root}/{name}", base=t.path(name))

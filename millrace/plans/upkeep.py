@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +31,7 @@ def run_restage(objects: DataFrame, lines: DataFrame, store: StagingStore, run_t
     staged = store.staged_files().withColumnRenamed("source_file", "object_key")
     replaced = materialized(list_csv_files(objects, prefix).join(staged, "object_key").where("last_modified > processing_ts").drop("processing_ts"), "replaced-objects")
     ingest = Ingest(replaced, lines, store.registry, run_ts, prefix)
-    rows = ingest.staged_all.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = materialized(ingest.staged_all, "staged-rows")
     report = materialized(ingest.report(), "restage-report")
     loaded = report.where("status = 'loaded'").select("source_file")
     error = None
@@ -44,7 +43,6 @@ def run_restage(objects: DataFrame, lines: DataFrame, store: StagingStore, run_t
             error, report = exc, ingest.report(loaded)
     if report_path:
         report.withColumn("run_ts", F.lit(run_ts).cast("timestamp")).write.mode("append").parquet(report_path)
-    rows.unpersist()
     if error:
         raise IngestWriteError("replaced files could not be staged") from error
     return report

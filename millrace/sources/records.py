@@ -18,6 +18,10 @@ so it is computed as a two-level scan that never puts a whole file in one task:
 
 Lines that start inside a quoted field are glued to their record; only those
 (rare) records go through a grouping step.  Single-line records go straight on.
+
+Most files need none of this: where no line is blank or has an odd number of quotes,
+every line is a record and its number is the record's.  One grouping finds these files,
+and their lines are neither moved nor sorted.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.text import csv_split, quote_parity
+from millrace.operators.joins import materialized
 
 DEFAULT_BLOCK_LINES = 4096
 
@@ -36,8 +41,9 @@ DEFAULT_BLOCK_LINES = 4096
 class ParsedFiles:
     """Result of parsing: records and per-file facts.
 
-    records: source_file, rec_index (1 is the header), text, raw (field texts,
-      quotes removed, null tokens kept) and width (field count).
+    records: source_file, rec_index (1 is the header), first_line (number of the line
+      it starts on), raw (field texts, quotes removed, null tokens kept) and width
+      (field count).
     files: source_file, physical_lines, open_quote (the text ends inside a quoted
       field, which makes the file unreadable).
     """
@@ -58,10 +64,21 @@ def parse_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES,
     records and the per-file facts both read them) and appended to it, so the
     caller can release them once both are written.
     """
-    text = _strip_cr(F.col("line_text"))
-    base = (lines
-            .select("source_file", "line_no", text.alias("text"))
-            .withColumn("q", quote_parity(F.col("text")))
+    text = lines.select("source_file", F.col("line_no").cast("long").alias("line_no"), _strip_cr(F.col("line_text")).alias("text"))
+    odd = F.max((F.col("text") == "") | (quote_parity(F.col("text")) == 1))
+    facts = materialized(text.groupBy("source_file").agg(F.count(F.lit(1)).alias("physical_lines"), odd.alias("odd")), "line-counts")
+    plain = text.join(facts.where("not odd"), "source_file", "left_semi")
+    other = _parse_blocks(text.join(facts.where("odd"), "source_file", "left_semi"), block_lines, keep)
+    records = (plain.select("source_file", F.col("line_no").alias("rec_index"), F.col("line_no").alias("first_line"), "text")
+               .unionByName(other.records))
+    return ParsedFiles(records=records.select("source_file", "rec_index", "first_line", csv_split(F.col("text")).alias("raw"))
+                       .withColumn("width", F.size("raw")),
+                       files=facts.where("not odd").select("source_file", "physical_lines", F.lit(False).alias("open_quote")).unionByName(other.files))
+
+
+def _parse_blocks(text: DataFrame, block_lines: int, keep: list | None) -> ParsedFiles:
+    """Records (their text not yet split) of files in which a line may be blank or part of a longer record."""
+    base = (text.withColumn("q", quote_parity(F.col("text")))
             .withColumn("blk", F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("long")))
 
     in_block = Window.partitionBy("source_file", "blk").orderBy("line_no")
@@ -102,14 +119,10 @@ def parse_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES,
               .where(~F.col("is_start") | nonempty))
 
     single = (placed.where(F.col("is_start") & (F.col("q") == 0))
-              .select("source_file", "rec_index", "text"))
+              .select("source_file", "rec_index", F.col("line_no").alias("first_line"), "text"))
     multi = (placed.where(~(F.col("is_start") & (F.col("q") == 0)))
              .groupBy("source_file", "rec_index")
              .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"))
-             .select("source_file", "rec_index",
+             .select("source_file", "rec_index", F.get("parts", F.lit(0))["line_no"].alias("first_line"),
                      F.array_join(F.transform("parts", lambda x: x["text"]), "\n").alias("text")))
-
-    records = (single.unionByName(multi)
-               .withColumn("raw", csv_split(F.col("text")))
-               .withColumn("width", F.size("raw")))
-    return ParsedFiles(records=records, files=files)
+    return ParsedFiles(records=single.unionByName(multi), files=files)

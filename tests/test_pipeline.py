@@ -91,7 +91,9 @@ def test_file_outcomes(spark):
         "raw/k.csv": CD + "\nCD001,U1,,2,3,4\nCD002,U2,1,2,3,4\n",
         "raw/l.csv": AB.replace("Parent ID", "Parent") + "\nABxx,P,1,O,1,2\nCD001,P,1,O,1,2\n",
     }
-    rep = report(run(spark, files))
+    ing = run(spark, files)
+    rep = report(ing)
+    assert ing.profile.where("source_file = 'raw/c.csv'").first()["types"] == ["text"] * 6   # it has no records
     expect = {"a": "read_error", "b": "missing_code_column", "c": "empty_code_column", "d": "empty_code_column",
               "e": "unknown_family", "f": "header_mismatch", "g": "no_valid_rows", "h": "no_valid_rows",
               "i": "empty_after_cleaning", "j": "loaded", "k": "loaded", "l": "loaded"}
