@@ -10,13 +10,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import bpe, language_id, line_dedup, mixing, simhash
 from millrace.llm.common import read_table, stored
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """The text beside all other columns in one, so that none clashes with those an operator adds."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text")
+
+
+def unpacked(rows: DataFrame, docs: DataFrame, **new: Column) -> DataFrame:
+    """The columns of ``docs`` from packed rows, some with new values."""
+    return rows.select(*[(new[c] if c in new else F.col(c) if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which no language is found; ``lang`` becomes the language found.
 
@@ -25,14 +35,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = language_id.learn(docs.select("text", "lang"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(docs, model).where("lang_pred <> 'und'")
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    found = language_id.identify(packed(docs), model).where("lang_pred <> 'und'")
+    return unpacked(found, docs, lang=F.col("lang_pred"))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that ten documents or more share; ``n_chars`` follows the text."""
-    left = line_dedup.drop_common_lines(docs)
-    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    return unpacked(line_dedup.drop_common_lines(packed(docs)), docs, n_chars=F.char_length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
