@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import cleaning
@@ -341,7 +341,8 @@ UNIFIED_PRODUCTION = ["family", "id", "production_code", "unit_id", "parent_id",
                       "column_d_stage_a", "comment", "test", "this_is_not_real", "updated_at"]
 
 
-def unified_production(df: DataFrame, family: str) -> DataFrame:
+def unified_production(df: DataFrame, family: str, *extra: Column) -> DataFrame:
+    """A family's production rows under the columns of all families, with ``extra`` columns after them."""
     spec = PROMOTIONS[family]
     cols = []
     for c in UNIFIED_PRODUCTION:
@@ -352,7 +353,7 @@ def unified_production(df: DataFrame, family: str) -> DataFrame:
         else:
             text = c in ("production_code", "unit_id", "parent_id", "child_position", "operator", "id")
             cols.append(F.lit(None).cast("string" if text else "double").alias(c))
-    return df.select(*cols)
+    return df.select(*cols, *extra)
 
 
 def _midpoint(df: DataFrame, column: str) -> dt.datetime:
