@@ -3,10 +3,10 @@
 import pytest
 
 from compare import diff, duckdb_over, rows_of_duckdb, rows_of_spark
-from millrace.plans import history, intake, monitoring, production, upkeep
+from millrace.plans import file_profiles, history, intake, monitoring, production, upkeep
 from millrace.plans.reference_sql import available, reference_sql
 
-QUERIES = {name: getattr(mod, name) for mod in (history, intake, monitoring, production, upkeep)
+QUERIES = {name: getattr(mod, name) for mod in (file_profiles, history, intake, monitoring, production, upkeep)
            for name in available() if hasattr(mod, name)}
 
 
