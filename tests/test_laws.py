@@ -6,7 +6,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.plans import intake, monitoring, production
+from millrace.plans import intake, monitoring
+from millrace.plans.promote import promote
+from millrace.registry import PROMOTIONS
+from millrace.sources.staging import StagingStore
 from millrace.sources.tables import Tables
 
 
@@ -32,23 +35,34 @@ def test_quantiles_are_values_of_the_right_rank(spark, sf):
             assert any(abs(k - q * len(vals)) <= 0.01 * len(vals) + 1 for k in ranks)
 
 
-def test_sample_sizes_membership_and_seed(spark, sf):
+def test_sample_sizes_membership_and_seed(spark, sf, tmp_path):
     stg = Tables(spark, sf).staging("EF")
     n = {r[0]: r[1] for r in stg.groupBy("stg_table").count().collect()}
     s1 = monitoring.stratified_sample_staging(spark, sf, k=5, seed=3)
     got = {r[0]: r[1] for r in s1.groupBy("stg_table").count().collect()}
     assert got == {t: min(5, c) for t, c in n.items()}
     assert s1.exceptAll(stg.select(*s1.columns)).count() == 0
-    s2 = monitoring.stratified_sample_staging(spark, sf, k=5, seed=3)
+    # The same rows in other files, in another order.
+    stg.orderBy(F.desc("column_a_stage_a")).repartition(7).write.parquet(f"{tmp_path}/stg_ef.parquet")
+    s2 = monitoring.stratified_sample_staging(spark, str(tmp_path), k=5, seed=3)
     assert sorted(map(tuple, s1.collect())) == sorted(map(tuple, s2.collect()))
 
 
-def test_anomaly_scores_flag_far_readings(spark, sf):
-    scored = monitoring.reading_anomaly_model(spark, sf)
-    assert scored.where("anomalous AND abs(score) <= 3.5").count() == 0
-    far = scored.where("scale > 0").select("centre", "scale").first()
-    value = far["centre"] + 10 * far["scale"]
-    assert abs((value - far["centre"]) / far["scale"]) > 3.5
+def test_anomaly_scores_flag_far_readings(spark, sf, tmp_path):
+    """Made-up products whose normal measure is about 10 or about 1000, and readings of 10, 1000 and none."""
+    t = Tables(spark, sf)
+    normal = [(code, middle + i % 7 / 10) for code, middle in (("CD901", 10), ("CD902", 1000)) for i in range(70)]
+    values = spark.createDataFrame(normal, "code STRING, v DOUBLE")
+    measures = [f"column_{x}_stage_a" for x in "abcd"]
+    t.production("CD").limit(1).drop("production_code", *measures).crossJoin(
+        values.select(F.col("code").alias("production_code"), *[F.col("v").alias(m) for m in measures])).write.parquet(f"{tmp_path}/prod_cd.parquet")
+    readings = spark.createDataFrame([(c, v) for c in ("CD901", "CD902") for v in ("10.3", "1000.3", None)], "production_code STRING, v STRING")
+    t.staging("CD").limit(1).drop("production_code", *measures).crossJoin(
+        readings.select("production_code", *[F.col("v").alias(m) for m in measures])).write.parquet(f"{tmp_path}/stg_cd.parquet")
+    for name in ("prod_ef", "stg_ef"):
+        t.read(name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = {(r["production_code"], r["measure"], r["value"], r["anomalous"]) for r in monitoring.reading_anomaly_model(spark, str(tmp_path)).collect()}
+    assert got == {(c, m, v, (c == "CD901") != (v == 10.3)) for c in ("CD901", "CD902") for m in measures for v in (10.3, 1000.3)}
 
 
 def test_append_staging_adds_the_run_rows(spark, sf):
@@ -72,9 +86,13 @@ def test_incremental_and_resume_laws(spark, sf):
     assert first == full.where(~F.col("source_file").isin(list(done))).count()
 
 
-def test_nightly_run_equals_promotion_over_appended_staging(spark, sf):
-    out = intake.ingest_and_promote_all(spark, sf, work_dir=tempfile.mkdtemp(prefix="millrace-test-"))
-    fams = {r[0]: r[1] for r in out.groupBy("family").count().collect()}
-    assert set(fams) == {"CD", "AB", "EF"}
-    assert out.groupBy("family", "id").count().where("count > 1").count() == 0
-    assert fams["CD"] >= production.promote_cd(spark, sf, work_dir=tempfile.mkdtemp(prefix="millrace-test-")).count()
+def test_nightly_run_equals_promotion_over_appended_staging(spark, sf, tmp_path):
+    ts = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    out = intake.ingest_and_promote_all(spark, sf, run_ts=ts, work_dir=str(tmp_path / "nightly"))
+    t = Tables(spark, sf)
+    staging = StagingStore(spark, str(tmp_path / "nightly/staging"), t.registry, {f: t.staging(f) for f in PROMOTIONS})
+    rounded = lambda rows: sorted(str([float(f"{v:.9g}") if isinstance(v, float) else v for v in r]) for r in rows)
+    for fam, spec in PROMOTIONS.items():
+        assert staging.read(fam).count() > t.staging(fam).count()
+        expected = promote(t.production(fam), staging.read(fam), fam, ts)
+        assert rounded(out.where(F.col("family") == fam).select(*spec.production_columns).collect()) == rounded(expected.collect())

@@ -7,7 +7,7 @@ from millrace.plans import file_profiles, history, intake, monitoring, productio
 from millrace.plans.reference_sql import available, reference_sql
 
 QUERIES = {name: getattr(mod, name) for mod in (file_profiles, history, intake, monitoring, production, upkeep)
-           for name in available() if hasattr(mod, name)}
+           for name in available() if getattr(getattr(mod, name, None), "__module__", None) == mod.__name__}
 
 
 def test_every_reference_sql_has_a_query():
