@@ -28,7 +28,6 @@ WIDTH = 24
 AFFIXES = (1, 2, 3, 4)
 SLOTS = 1 << 18                        # hashed feature weights per language
 STEPS = 64                             # words labelled as one sequence
-SAMPLE_DOCS = 2000                     # training documents taken of each language, about
 LEXICON_COUNT = 5                      # times that a word is in the sample to enter the lexicon
 BLOCK_WORDS = 1 << 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -125,8 +124,8 @@ class Model:
         return forward_backward(table.reshape(shape), self.moves, real.reshape(-1, STEPS))[0].reshape(-1, shape[2])[place]
 
 
-def _sample(labelled: DataFrame, per_language: int, per_document: int) -> pd.DataFrame:
-    """Passages (passage, lang) of about SAMPLE_DOCS distinct documents of each language.
+def _sample(labelled: DataFrame, per_language: int, per_document: int, documents: int = 2000) -> pd.DataFrame:
+    """Passages (passage, lang) of about so many distinct ``documents`` of each language.
 
     Every document gives its first passage, by hash, before any gives its second.
     """
@@ -134,7 +133,7 @@ def _sample(labelled: DataFrame, per_language: int, per_document: int) -> pd.Dat
     counts = rows.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")).collect()
     upto = F.lit(None).cast("long")
     for r in counts:
-        share = min(1.0, SAMPLE_DOCS / max(r["n"], 1))
+        share = min(1.0, documents / max(r["n"], 1))
         upto = F.when(F.col("lang") == r["lang"], F.lit(min(int(share * 2**64) - 2**63, 2**63 - 1))).otherwise(upto)
     # Passages without a letter teach nothing and would use up the sample.
     useful = F.filter(F.array_distinct(chunks(F.col("text"))), lambda p: p.rlike(r"\p{L}"))
@@ -146,17 +145,17 @@ def _sample(labelled: DataFrame, per_language: int, per_document: int) -> pd.Dat
 
 
 def learn(labelled: DataFrame, rounds: int = 4, rate: float = 0.3, seed: int = 0,
-          passages_per_language: int = 4000, passages_per_document: int = 1000) -> Model:
+          documents_per_language: int = 2000, passages_per_language: int = 4000, passages_per_document: int = 1000) -> Model:
     """Train on documents with a known language (text, lang), from a bounded sample of them.
 
-    Each language has a sample of its own, of at most ``passages_per_language`` passages,
-    so none is crowded out by others.  A document gives at most ``passages_per_document``
+    Each language has a sample of its own, of at most ``passages_per_language`` passages
+    from about ``documents_per_language`` documents, so none is crowded out by others.  A document gives at most ``passages_per_document``
     of them, and more than one only where the language's other documents leave room.
 
     A third of the training sequences are joined from two languages, which teaches the
     model to switch.  Training maximises the likelihood of all labels by gradient steps.
     """
-    sample, rng = _sample(labelled, passages_per_language, passages_per_document), np.random.default_rng(seed)
+    sample, rng = _sample(labelled, passages_per_language, passages_per_document, documents_per_language), np.random.default_rng(seed)
     languages = sorted(set(sample["lang"]))
     split = [WORD.findall(p.lower()) for p in sample["passage"]]
     pieces = [(w[i:i + STEPS], languages.index(lang)) for w, lang in zip(split, sample["lang"]) for i in range(0, len(w), STEPS)]
