@@ -130,14 +130,14 @@ def staging_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids in more than one staging row, and whether those rows disagree.
 
     Disagreement is min(values) <> max(values) per id, a partial aggregate,
-    so a key held by many rows is never gathered in one task.
+    so a key held by many rows is never gathered in one task.  Rows are first
+    summed up per load, which leaves only the files to count apart.
     """
-    rows = _key_tuples(Tables(spark, tables_dir))
-    return (rows.groupBy("family", "id")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_distinct("source_file").alias("files"),
-                 F.count_distinct("source_file", "processing_ts").alias("loads"),
-                 F.min("promoted").alias("lo"), F.max("promoted").alias("hi"))
+    loads = (_key_tuples(Tables(spark, tables_dir)).groupBy("family", "id", "source_file", "processing_ts")
+             .agg(F.count(F.lit(1)).alias("rows"), F.min("promoted").alias("lo"), F.max("promoted").alias("hi")))
+    return (loads.groupBy("family", "id")
+            .agg(F.sum("rows").alias("rows"), F.count_distinct("source_file").alias("files"), F.count(F.lit(1)).alias("loads"),
+                 F.min("lo").alias("lo"), F.max("hi").alias("hi"))
             .where(F.col("rows") > 1)
             .select("family", "id", "rows", "files", "loads",
                     (~F.col("lo").eqNullSafe(F.col("hi"))).alias("conflicting")))
