@@ -149,8 +149,9 @@ def learn(labelled: DataFrame, rounds: int = 4, rate: float = 0.3, seed: int = 0
     """Train on documents with a known language (text, lang), from a bounded sample of them.
 
     Each language has a sample of its own, of at most ``passages_per_language`` passages
-    from about ``documents_per_language`` documents, so none is crowded out by others.  A document gives at most ``passages_per_document``
-    of them, and more than one only where the language's other documents leave room.
+    from about ``documents_per_language`` documents, so none is crowded out by others.
+    A document gives at most ``passages_per_document`` of them, and more than one only
+    where the language's other documents leave room.
 
     A third of the training sequences are joined from two languages, which teaches the
     model to switch.  Training maximises the likelihood of all labels by gradient steps.
