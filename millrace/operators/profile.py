@@ -205,7 +205,7 @@ def conformed_records(records: DataFrame, registry: Registry) -> DataFrame:
                        for i in range(1, width + 1)])
     return (out.withColumn("production_code", code_value(registry))
             .withColumn("valid_code", is_valid_code(F.col("production_code")))
-            .withColumn("incomplete", misses_value(registry)))
+            .withColumn("incomplete", misses_value(registry, field)))
 
 
 def code_value(registry: Registry, name=field) -> F.Column:
@@ -216,13 +216,16 @@ def code_value(registry: Registry, name=field) -> F.Column:
     return out
 
 
-def misses_value(registry: Registry) -> F.Column:
-    """True when any of the family's columns has no value."""
+def misses_value(registry: Registry, name=typed) -> F.Column:
+    """True when any of the family's columns has no value, among the columns that ``name`` names by position.
+
+    A value has a typed text whenever it is not null, so both kinds of columns tell.
+    """
     out = F.lit(None).cast("boolean")
     for fam in registry.families:
         missing = F.lit(False)
         for i in range(1, len(registry.headers[fam]) + 1):
-            missing = missing | F.col(typed(i)).isNull()
+            missing = missing | F.col(name(i)).isNull()
         out = F.when(F.col("family") == fam, missing).otherwise(out)
     return out
 

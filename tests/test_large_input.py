@@ -20,3 +20,9 @@ def test_fields_are_counted_without_a_sort(spark):
     ing = _ingest(spark)
     assert "SortAggregate" not in _plan(column_stats(ing.parsed))
     assert [r["first_code"] for r in ing.profile.collect()] == ["CD002"]
+
+
+def test_missing_values_are_found_without_typing_the_fields(spark):
+    missing = _ingest(spark).conformed.select("record_no", "incomplete")
+    assert "try_cast" not in _plan(missing)
+    assert {tuple(r) for r in missing.collect()} == {(1, True), (2, False), (3, True)}
