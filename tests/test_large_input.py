@@ -4,6 +4,7 @@ from conftest import objects_frame
 from millrace.operators.profile import column_stats
 from millrace.plans.ingest import Ingest
 from millrace.registry import Registry
+from millrace.session import apply_job_conf
 from test_csv_records import CD_HEADER, RUN
 
 
@@ -26,3 +27,15 @@ def test_missing_values_are_found_without_typing_the_fields(spark):
     missing = _ingest(spark).conformed.select("record_no", "incomplete")
     assert "try_cast" not in _plan(missing)
     assert {tuple(r) for r in missing.collect()} == {(1, True), (2, False), (3, True)}
+
+
+def test_large_tables_get_small_tasks_unless_the_session_says_otherwise(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64m")
+    apply_job_conf(session)
+    assert session.conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "64m"
+    other = spark.newSession()
+    other.conf.unset("spark.sql.files.maxPartitionBytes")
+    apply_job_conf(other)
+    assert other.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
